@@ -22,10 +22,13 @@ from lendsight.sources.tables import read_raw
 
 
 class CreditRiskLake:
-    def __init__(self, spark: SparkSession, raw_dir: str, work_dir: str | None = None):
+    def __init__(self, spark: SparkSession, raw_dir: str, work_dir: str | None = None, raw_reader=None):
         self.spark = spark
         self.raw_dir = raw_dir
         self.work_dir = work_dir or new_run_dir(spark, "lake")
+        # How raw tables are read: the raw extracts by default, or for example
+        # the bronze layer when the full refresh rebuilds silver from it.
+        self._raw_reader = raw_reader
         self._tables: dict[tuple[str, str], DataFrame] = {}
         self.silver_models: dict[str, silver_plan.SilverModel] = {}
         self.extras: dict[str, object] = {}
@@ -44,6 +47,8 @@ class CreditRiskLake:
 
     # -- bronze / raw -----------------------------------------------------
     def raw(self, table: str) -> DataFrame:
+        if self._raw_reader is not None:
+            return self._raw_reader(table)
         return read_raw(self.spark, self.raw_dir, table)
 
     def deduped(self, table: str) -> DataFrame:
@@ -70,6 +75,19 @@ class CreditRiskLake:
             held.unpersist()
         return df
 
+    def first_fill_pass(self, table: str) -> DataFrame:
+        """De-duplicated rows after the first fill pass, before any column is
+        dropped as sparse."""
+        plan = self.silver_model(table).fill
+        keep_all = cleaning.FillPlan(rows=plan.rows, null_counts=plan.null_counts,
+                                     fill_values=plan.fill_values, dropped=(), keys=plan.keys)
+        return cleaning.apply_fill_plan(self.deduped(table), keep_all)
+
+    def filled(self, table: str) -> DataFrame:
+        """De-duplicated rows after both fill passes and the sparse drop, before
+        placeholders and invalid amounts become NULL."""
+        return silver_plan.filled(self.deduped(table), self.silver_model(table))
+
     def silver_tables(self) -> dict[str, DataFrame]:
         return {t: self.silver(t) for t in config.RAW_TABLES}
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,9 +30,13 @@ def build_session(app_name: str = "lendsight", master: str | None = None, conf:
 def shared_work_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as the cluster names it in
     ``spark.checkpoint.dir``; intermediate tables and stream progress go there."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        # A single-machine session (tests, a laptop): its own disk is shared by
+        # all of its executor threads, so a fresh local folder is safe here.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lendsight-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder shared by all "
