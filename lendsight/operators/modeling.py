@@ -149,7 +149,7 @@ def logistic_regression(C: float, total_weight: float, label: str = "TARGET") ->
     """
     return LogisticRegression(
         featuresCol=FEATURES, labelCol=label, weightCol=WEIGHT, regParam=1.0 / (C * total_weight),
-        elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=1000, tol=1e-10,
+        elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=1000, tol=1e-8,
     )
 
 

@@ -119,20 +119,27 @@ def exact_medians(df: DataFrame, columns) -> dict[str, float | None]:
     columns = list(columns)
     if not columns:
         return {}
-    aggs = [F.count(c).alias(f"n{i}") for i, c in enumerate(columns)]
-    aggs += [F.percentile_approx(F.col(c).cast("double"), [max(0.5 - _BAND, 0.0), min(0.5 + _BAND, 1.0)],
-                                 BAND_ACCURACY).alias(f"q{i}") for i, c in enumerate(columns)]
-    row = df.agg(*aggs).first()
-    n = {c: row[f"n{i}"] for i, c in enumerate(columns)}
-    lo = {c: (row[f"q{i}"][0] if n[c] > BAND_ACCURACY else None) for i, c in enumerate(columns)}
-    hi = {c: (row[f"q{i}"][1] if n[c] > BAND_ACCURACY else None) for i, c in enumerate(columns)}
+    counted = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    n = {c: counted[f"n{i}"] for i, c in enumerate(columns)}
+    # Only columns with more values than the bracket would hold need one; the
+    # rest are ranked whole, which costs no sketch.
+    large = [c for c in columns if n[c] > BAND_ACCURACY]
+    lo, hi = {}, {}
+    if large:
+        probs = [max(0.5 - _BAND, 0.0), min(0.5 + _BAND, 1.0)]
+        row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, BAND_ACCURACY).alias(f"q{i}")
+                       for i, c in enumerate(large)]).first()
+        lo = {c: row[f"q{i}"][0] for i, c in enumerate(large)}
+        hi = {c: row[f"q{i}"][1] for i, c in enumerate(large)}
     long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v"))
                                          for c in columns])).alias("kv")).select("kv.*").where(F.col("v").isNotNull())
     lo_c = _lookup(lo, F.col("k"), "double")
     hi_c = _lookup(hi, F.col("k"), "double")
     in_band = (lo_c.isNull() | (F.col("v") >= lo_c)) & (hi_c.isNull() | (F.col("v") <= hi_c))
-    below = long.where(lo_c.isNotNull() & (F.col("v") < lo_c)).groupBy("k").agg(F.count(F.lit(1)).alias("below"))
-    below_map = {r["k"]: r["below"] for r in below.collect()}
+    below_map = {}
+    if large:
+        below = long.where(lo_c.isNotNull() & (F.col("v") < lo_c)).groupBy("k").agg(F.count(F.lit(1)).alias("below"))
+        below_map = {r["k"]: r["below"] for r in below.collect()}
     counts = long.where(in_band).groupBy("k", "v").agg(F.count(F.lit(1)).alias("m"))
     w = Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offset = F.coalesce(_lookup(below_map, F.col("k"), "bigint"), F.lit(0).cast("bigint"))

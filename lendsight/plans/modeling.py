@@ -33,7 +33,7 @@ TREE_GRID = [(d, s, w) for d in (5, 8, 12, 16) for s in (2, 10, 20) for w in ("b
 # when both children keep at least s / 2 of them).
 MIN_INSTANCES_PER_CHILD = {2: 1, 10: 5, 20: 10}
 # Grid points fitted at once; each fit is itself distributed.
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 
 
 class DefaultModelJob:
