@@ -10,6 +10,7 @@ downstream starts from a compact Parquet scan.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,17 +33,34 @@ class CreditRiskLake:
         self._tables: dict[tuple[str, str], DataFrame] = {}
         self.silver_models: dict[str, silver_plan.SilverModel] = {}
         self.extras: dict[str, object] = {}
+        # Customer-grain tables are bucketed by SK_ID_CURR into the same number
+        # of buckets, so every join and distinct on the key between them runs
+        # without a shuffle. History tables are not bucketed: a customer with a
+        # huge history would make one bucket huge.
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.database = f"lendsight_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.work_dir}/catalog'")
 
     # -- storage ----------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
         return f"{self.work_dir}/{layer}/{name}"
 
-    def _materialize(self, layer: str, name: str, build) -> DataFrame:
+    def _materialize(self, layer: str, name: str, build, by_customer: bool = False) -> DataFrame:
         key = (layer, name)
         if key not in self._tables:
             df = build()
-            df.write.mode("overwrite").parquet(self.path(layer, name))
-            self._tables[key] = self.spark.read.parquet(self.path(layer, name))
+            path = self.path(layer, name)
+            if by_customer:
+                table = f"{self.database}.{layer}_{name}"
+                # One file per bucket: the rows are first hash-partitioned the
+                # way the buckets are.
+                (df.repartition(self.buckets, "SK_ID_CURR").write.mode("overwrite")
+                 .bucketBy(self.buckets, "SK_ID_CURR").sortBy("SK_ID_CURR")
+                 .option("path", path).saveAsTable(table))
+                self._tables[key] = self.spark.table(table)
+            else:
+                df.write.mode("overwrite").parquet(path)
+                self._tables[key] = self.spark.read.parquet(path)
         return self._tables[key]
 
     # -- bronze / raw -----------------------------------------------------
@@ -69,7 +87,7 @@ class CreditRiskLake:
             self.extras[f"unpersist:{table}"] = deduped
             return silver_plan.apply_silver(deduped, model)
 
-        df = self._materialize("silver", table, build)
+        df = self._materialize("silver", table, build, by_customer=table == "application")
         held = self.extras.pop(f"unpersist:{table}", None)
         if held is not None:
             held.unpersist()
@@ -106,7 +124,7 @@ class CreditRiskLake:
             "pos_cash_summary": lambda: history.pos_cash_summary(self.silver("pos_cash_balance")),
             "credit_card_summary": lambda: history.credit_card_summary(self.silver("credit_card_balance")),
         }
-        return self._materialize("silver", name, builders[name])
+        return self._materialize("silver", name, builders[name], by_customer=True)
 
     def summaries(self) -> dict[str, DataFrame]:
         return {n: self.summary(n) for n in history.SUMMARY_ORDER}
@@ -116,11 +134,14 @@ class CreditRiskLake:
             "silver",
             "customer_credit_risk",
             lambda: history.customer_credit_risk(self.silver("application"), self.summaries()),
+            by_customer=True,
         )
 
     # -- gold -------------------------------------------------------------
     def dim_customer(self) -> DataFrame:
-        return self._materialize("gold", "dim_customer", lambda: gold.dim_customer(self.customer_credit_risk()))
+        return self._materialize(
+            "gold", "dim_customer", lambda: gold.dim_customer(self.customer_credit_risk()), by_customer=True
+        )
 
     def dim_contract_type(self) -> DataFrame:
         return self._materialize(
@@ -129,7 +150,8 @@ class CreditRiskLake:
 
     def dim_customer_segment(self) -> DataFrame:
         return self._materialize(
-            "gold", "dim_customer_segment", lambda: gold.dim_customer_segment(self.customer_credit_risk())
+            "gold", "dim_customer_segment", lambda: gold.dim_customer_segment(self.customer_credit_risk()),
+            by_customer=True,
         )
 
     def fact(self) -> DataFrame:
@@ -137,11 +159,12 @@ class CreditRiskLake:
             "gold",
             "fact_credit_risk",
             lambda: gold.fact_credit_risk(self.customer_credit_risk(), self.dim_customer_segment()),
+            by_customer=True,
         )
 
     def ml_features(self) -> DataFrame:
         return self._materialize(
-            "gold", "ml_features", lambda: gold.ml_features(self.fact(), self.dim_customer())
+            "gold", "ml_features", lambda: gold.ml_features(self.fact(), self.dim_customer()), by_customer=True
         )
 
     def gold_table(self, name: str) -> DataFrame:

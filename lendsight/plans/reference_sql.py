@@ -340,3 +340,141 @@ PORTFOLIO_KPIS_SQL = gold_sql(
     + " AS DEFAULT_RATE_PERCENT, sum(TOTAL_CREDIT_EXPOSURE) AS TOTAL_CREDIT_EXPOSURE,"
     " sum(TOTAL_DEBT_EXPOSURE) AS TOTAL_DEBT_EXPOSURE FROM fact_credit_risk"
 )
+
+
+# -- profiling reports over the distinct raw rows ---------------------------------
+def _fields(table: str, kind: str | None = None, prefix: tuple[str, ...] = ()):
+    out = []
+    for f in config.RAW_SCHEMAS[table].fields:
+        t = f.dataType.simpleString()
+        if kind is not None and t not in kind.split("|"):
+            continue
+        if prefix and not f.name.startswith(prefix):
+            continue
+        out.append((f.name, t))
+    return out
+
+
+def _distinct(table: str) -> str:
+    return f"(SELECT DISTINCT * FROM {table})"
+
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{t}' AS table_name, '{c}' AS column_name, '{ty}' AS data_type,"
+    f" count(*) AS total_rows, count(*) - count({_q(c)}) AS null_count,"
+    f" {_PERCENT.format(n=f'count(*) - count({_q(c)})', d='count(*)')} AS null_percentage"
+    f" FROM {_distinct(t)}) WHERE null_count > 0"
+    for t in config.RAW_TABLES for c, ty in _fields(t)
+)
+
+DEDUP_RECONCILIATION_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, b AS rows_before, a AS rows_after, b - a AS duplicates_removed FROM"
+    f" (SELECT count(*) AS b FROM {t}), (SELECT count(*) AS a FROM {_distinct(t)})"
+    for t in config.RAW_TABLES
+)
+
+TABLE_OVERVIEW_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST({len(config.RAW_SCHEMAS[t].fields)} AS INTEGER)"
+    f" AS column_count, '{k}' AS key_column, count(DISTINCT {k}) AS distinct_keys FROM {t}"
+    for t in config.RAW_TABLES for k in ["SK_ID_BUREAU" if t == "bureau_balance" else "SK_ID_CURR"]
+)
+
+_HISTORY_IDS = (("bureau", "SK_ID_CURR"), ("bureau_balance", "SK_ID_BUREAU"), ("previous_application", "SK_ID_CURR"),
+                ("pos_cash_balance", "SK_ID_CURR"), ("credit_card_balance", "SK_ID_CURR"),
+                ("installments_payments", "SK_ID_CURR"))
+HISTORY_CARDINALITY_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS id_column, CAST(coalesce(sum(n), 0) AS BIGINT) AS total_records,"
+    f" count(*) AS unique_ids, CASE WHEN count(*) > 0 THEN sum(n) / count(*) ELSE 0.0 END AS avg_records_per_id,"
+    f" count(*) FILTER (WHERE n > 1) AS ids_with_multiple_rows"
+    f" FROM (SELECT {k}, count(*) AS n FROM {_distinct(t)} GROUP BY {k})"
+    for t, k in _HISTORY_IDS
+)
+
+CATEGORY_FREQUENCIES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_q(c)} AS value, count(*) AS frequency"
+    f" FROM {_distinct(t)} WHERE {_q(c)} IS NOT NULL GROUP BY {_q(c)}"
+    for t in config.RAW_TABLES for c, _ in _fields(t, "string")
+)
+
+WHITESPACE_VARIANTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_q(c)} AS value, trim({_q(c)}, ' ') AS trimmed_value,"
+    f" count(*) AS occurrences FROM {_distinct(t)} WHERE {_q(c)} <> trim({_q(c)}, ' ') GROUP BY {_q(c)}"
+    for t in config.RAW_TABLES for c, _ in _fields(t, "string")
+)
+
+CASE_VARIANTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, lower(trim({_q(c)}, ' ')) AS normalized_value,"
+    f" count(DISTINCT trim({_q(c)}, ' ')) AS different_forms FROM {_distinct(t)} WHERE {_q(c)} IS NOT NULL"
+    f" GROUP BY 3 HAVING count(DISTINCT trim({_q(c)}, ' ')) > 1"
+    for t in config.RAW_TABLES for c, _ in _fields(t, "string")
+)
+
+OFFSET_RANGES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, min({_q(c)}) AS min_value, max({_q(c)}) AS max_value,"
+    f" avg({_q(c)}) AS mean_value FROM {_distinct(t)}"
+    for t in config.RAW_TABLES for c, _ in _fields(t, "int|bigint", ("DAYS_", "MONTHS_"))
+)
+
+_RAW_SEGMENTS = (
+    "SELECT *, CASE WHEN AMT_INCOME_TOTAL < 100000 THEN 'LOW_INCOME' WHEN AMT_INCOME_TOTAL < 300000 THEN"
+    " 'MEDIUM_INCOME' ELSE 'HIGH_INCOME' END AS INCOME_SEGMENT,"
+    " CASE WHEN AGE_YEARS < 25 THEN 'YOUNG' WHEN AGE_YEARS < 50 THEN 'ADULT' ELSE 'SENIOR' END AS AGE_SEGMENT,"
+    " CASE WHEN AMT_INCOME_TOTAL IS NULL OR AMT_INCOME_TOTAL = 0 OR AMT_CREDIT IS NULL THEN 'UNKNOWN'"
+    " WHEN AMT_CREDIT / AMT_INCOME_TOTAL < 2 THEN 'LOW_EXPOSURE' WHEN AMT_CREDIT / AMT_INCOME_TOTAL < 5"
+    " THEN 'MEDIUM_EXPOSURE' ELSE 'HIGH_EXPOSURE' END AS CREDIT_EXPOSURE_SEGMENT"
+    " FROM (SELECT *, round(abs(nullif(DAYS_BIRTH, 365243)) / 365.25, 0) AS AGE_YEARS FROM"
+    " (SELECT DISTINCT * FROM application))"
+)
+SEGMENT_DEFAULT_RATES_FROM_APPLICATIONS_SQL = _with(
+    [("fact_credit_risk", _RAW_SEGMENTS)], _SEGMENT_UNION)
+
+GOLD_ROW_COUNTS_SQL = gold_sql(
+    " UNION ALL ".join(
+        f"SELECT '{name.upper()}' AS TABLE_NAME, count(*) AS ROW_COUNT FROM {src}"
+        for name, src in (
+            ("customer_credit_risk", "customer_credit_risk"), ("dim_customer", "dim_customer"),
+            ("dim_contract_type", "(SELECT DISTINCT NAME_CONTRACT_TYPE FROM silver_application"
+                                  " WHERE NAME_CONTRACT_TYPE IS NOT NULL)"),
+            ("dim_customer_segment", "dim_customer_segment"), ("fact_credit_risk", "fact_credit_risk"),
+            ("application_metrics", "(SELECT 1)"),
+            ("segment_risk", f"({_SEGMENT_UNION})"),
+            ("contract_type_risk", "(SELECT DISTINCT NAME_CONTRACT_TYPE FROM fact_credit_risk)"),
+            ("ml_features", "fact_credit_risk f LEFT JOIN dim_customer d ON f.SK_ID_CURR = d.SK_ID_CURR"),
+        )
+    )
+)
+
+JOIN_GRAIN_CHECK_SQL = gold_sql(
+    "SELECT a.n AS APPLICATION_ROWS, c.n AS CUSTOMER_ROWS, c.k AS DISTINCT_CUSTOMERS, c.dup AS DUPLICATE_KEYS,"
+    " c.nk AS NULL_KEYS, CASE WHEN c.n = a.n AND c.n = c.k AND c.nk = 0 THEN 'PASS' ELSE 'FAIL' END AS STATUS"
+    " FROM (SELECT count(*) AS n FROM silver_application) a,"
+    " (SELECT sum(m) AS n, count(SK_ID_CURR) AS k, count(*) FILTER (WHERE SK_ID_CURR IS NOT NULL AND m > 1) AS dup,"
+    " coalesce(sum(m) FILTER (WHERE SK_ID_CURR IS NULL), 0) AS nk"
+    " FROM (SELECT SK_ID_CURR, count(*) AS m FROM customer_credit_risk GROUP BY 1)) c"
+)
+
+SUMMARY_KEY_CHECK_SQL = gold_sql(
+    " UNION ALL ".join(
+        f"SELECT '{name}' AS summary_name, CAST(sum(m) AS BIGINT) AS total_rows, count(SK_ID_CURR) AS distinct_keys,"
+        f" CAST(coalesce(sum(m) FILTER (WHERE SK_ID_CURR IS NULL), 0) AS BIGINT) AS null_keys,"
+        f" count(*) FILTER (WHERE SK_ID_CURR IS NOT NULL AND m > 1) AS duplicate_keys,"
+        f" CASE WHEN sum(m) = count(SK_ID_CURR) AND coalesce(sum(m) FILTER (WHERE SK_ID_CURR IS NULL), 0) = 0"
+        f" AND count(*) FILTER (WHERE SK_ID_CURR IS NOT NULL AND m > 1) = 0 THEN 'PASS' ELSE 'FAIL' END AS status"
+        f" FROM (SELECT SK_ID_CURR, count(*) AS m FROM {name} GROUP BY 1)"
+        for name in ("bureau_summary", "bureau_balance_summary", "credit_card_summary", "installments_summary",
+                     "pos_cash_summary", "previous_application_summary")
+    )
+)
+
+UTILIZATION_NULL_CHECK_SQL = summary_sql("credit_card_summary").replace(
+    "SELECT * FROM credit_card_summary",
+    "SELECT count(*) AS TOTAL_ROWS, count(*) FILTER (WHERE CC_AVG_UTILIZATION IS NULL) AS AVG_UTILIZATION_NULLS,"
+    " count(*) FILTER (WHERE CC_MAX_UTILIZATION IS NULL) AS MAX_UTILIZATION_NULLS FROM credit_card_summary")
+
+GOLD_GRAIN_CHECK_SQL = gold_sql(
+    "SELECT 'DIM_CUSTOMER' AS TABLE_NAME, count(*) AS TOTAL_ROWS, count(DISTINCT SK_ID_CURR) AS UNIQUE_CUSTOMERS,"
+    " CAST(NULL AS BIGINT) AS NULL_TARGET FROM dim_customer UNION ALL"
+    " SELECT 'FACT_CREDIT_RISK', count(*), count(DISTINCT SK_ID_CURR), CAST(NULL AS BIGINT) FROM fact_credit_risk"
+    " UNION ALL SELECT 'ML_FEATURES', count(*), count(DISTINCT f.SK_ID_CURR), count(*) FILTER (WHERE f.TARGET IS NULL)"
+    " FROM fact_credit_risk f LEFT JOIN dim_customer d ON f.SK_ID_CURR = d.SK_ID_CURR"
+)

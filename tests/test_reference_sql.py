@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff_frames, duck_connection
-from lendsight.plans import jobs, reference_sql as R
+from lendsight.plans import jobs, reports, reference_sql as R
 
 CASES = dict(R.SILVER_SQL)
 CASES.update(R.SUMMARY_SQL)
@@ -17,6 +17,18 @@ CASES.update(
 )
 
 
+REPORTS = dict(
+    gold_row_counts=R.GOLD_ROW_COUNTS_SQL,
+    segment_default_rates_from_applications=R.SEGMENT_DEFAULT_RATES_FROM_APPLICATIONS_SQL,
+    dedup_reconciliation=R.DEDUP_RECONCILIATION_SQL, null_profile=R.NULL_PROFILE_SQL,
+    category_frequencies=R.CATEGORY_FREQUENCIES_SQL, whitespace_variants=R.WHITESPACE_VARIANTS_SQL,
+    case_variants=R.CASE_VARIANTS_SQL, offset_ranges=R.OFFSET_RANGES_SQL,
+    history_cardinality=R.HISTORY_CARDINALITY_SQL, table_overview=R.TABLE_OVERVIEW_SQL,
+    summary_key_check=R.SUMMARY_KEY_CHECK_SQL, utilization_null_check=R.UTILIZATION_NULL_CHECK_SQL,
+    join_grain_check=R.JOIN_GRAIN_CHECK_SQL, gold_grain_check=R.GOLD_GRAIN_CHECK_SQL,
+)
+
+
 @pytest.fixture(scope="module")
 def duck(sf001):
     return duck_connection(sf001)
@@ -27,3 +39,10 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
     got = getattr(jobs, name)(spark, sf001).toPandas()
     want = duck.execute(CASES[name]).df()
     assert diff_frames(got, want) == []
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_report_matches_reference_sql(spark, sf001, duck, name):
+    got = getattr(reports, name)(spark, sf001).toPandas()
+    want = duck.execute(REPORTS[name]).df()
+    assert diff_frames(got, want) == []
