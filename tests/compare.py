@@ -35,7 +35,15 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
     rows = [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
 
     def key(r):
-        return tuple((v is None, round(v, 6) if isinstance(v, float) else (str(v) if v is not None else "")) for v in r)
+        out = []
+        for v in r:
+            if v is None:
+                out.append((2, 0.0, ""))
+            elif isinstance(v, (int, float)) and not isinstance(v, bool):
+                out.append((0, round(float(v), 6), ""))
+            else:
+                out.append((1, 0.0, str(v)))
+        return tuple(out)
 
     return sorted(rows, key=key)
 
