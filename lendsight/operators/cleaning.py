@@ -85,6 +85,15 @@ def null_counts_and_medians(
     return int(row["__rows"]), nulls, medians
 
 
+def median_sketches(df: DataFrame, columns, accuracy: int = config.FILL_QUANTILE_ACCURACY) -> dict[str, object]:
+    """Approximate median of each column from one aggregate of bounded sketches."""
+    columns = list(columns)
+    if not columns:
+        return {}
+    row = df.agg(*[F.percentile_approx(F.col(c), 0.5, accuracy).alias(f"m{i}") for i, c in enumerate(columns)]).first()
+    return {c: row[f"m{i}"] for i, c in enumerate(columns)}
+
+
 def most_frequent_values(df: DataFrame, columns) -> dict[str, str]:
     """The most frequent non-NULL value of each string column; ties go to the
     smallest value.
@@ -125,14 +134,18 @@ def fit_fill_plan(
     keys = tuple(k for k in keys if k in df.columns)
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     candidates = [c for c in df.columns if c not in keys]
-    numeric = [c for c in candidates if is_numeric(types[c])]
-    rows, nulls, medians = null_counts_and_medians(df, numeric, accuracy)
+    # Pass one counts NULLs; only the columns that will be filled are then
+    # sketched (pass two), so the sketch cost follows the fill columns, not
+    # the table width. Callers keep ``df`` persisted across both passes.
+    rows, nulls, _ = null_counts_and_medians(df, (), accuracy)
     if rows == 0:
         return FillPlan(rows=0, null_counts=nulls, keys=keys)
     share = {c: 100.0 * nulls[c] / rows for c in candidates}
     to_fill = [c for c in candidates if 0.0 < share[c] < threshold]
     dropped = tuple(c for c in candidates if share[c] >= threshold) if drop_sparse else ()
-    fills: dict[str, object] = {c: medians[c] for c in to_fill if c in medians}
+    numeric = [c for c in to_fill if is_numeric(types[c])]
+    medians = median_sketches(df, numeric, accuracy)
+    fills: dict[str, object] = {c: medians[c] for c in numeric}
     text = [c for c in to_fill if is_text(types[c])]
     fills.update(most_frequent_values(df, text))
     return FillPlan(rows=rows, null_counts=nulls, fill_values=fills, dropped=dropped, keys=keys)

@@ -195,6 +195,16 @@ GOLD_TABLES = (
 _LAKES: dict[tuple[str, str], CreditRiskLake] = {}
 
 
+def _lake_key(spark: SparkSession, raw_dir: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, os.path.abspath(raw_dir) if "://" not in raw_dir else raw_dir
+
+
+def adopt_lake(spark: SparkSession, raw_dir: str, lake: CreditRiskLake) -> None:
+    """Make ``lake`` the run later jobs of this session use for ``raw_dir``
+    (for example the one a full refresh just wrote)."""
+    _LAKES[_lake_key(spark, raw_dir)] = lake
+
+
 def lake_for(spark: SparkSession, raw_dir: str) -> CreditRiskLake:
     """The run shared by all jobs of this session over ``raw_dir``.
 
@@ -202,7 +212,7 @@ def lake_for(spark: SparkSession, raw_dir: str) -> CreditRiskLake:
     already built; the raw snapshot is assumed not to change within a session
     (call ``forget_lakes`` after it does).
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir) if "://" not in raw_dir else raw_dir)
+    key = _lake_key(spark, raw_dir)
     lake = _LAKES.get(key)
     if lake is None:
         lake = _LAKES[key] = CreditRiskLake(spark, raw_dir)

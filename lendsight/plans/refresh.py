@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendsight import config
 from lendsight.operators import checks
-from lendsight.plans.lake import GOLD_TABLES, CreditRiskLake, lake_for
+from lendsight.plans.lake import GOLD_TABLES, CreditRiskLake, adopt_lake, lake_for
 from lendsight.session import shared_work_dir
 from lendsight.sources import sinks
 from lendsight.sources.tables import read_raw
@@ -107,6 +107,8 @@ def full_refresh(spark: SparkSession, raw_dir: str, root: str | None = None, obs
         for r in spark.sql(f"SHOW TABLES IN {layer}").collect():
             if not r.isTemporary and (layer, r.tableName) not in expected:
                 spark.sql(f"DROP TABLE IF EXISTS {layer}.{r.tableName}")
+    # Later jobs of this session read the tables just written.
+    adopt_lake(spark, raw_dir, lake)
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
 
