@@ -9,6 +9,7 @@ downstream starts from a compact Parquet scan.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
@@ -16,12 +17,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lendsight import config
-from lendsight.operators import cleaning, gold, history
+from lendsight.operators import checks, cleaning, gold, history
 from lendsight.plans import silver as silver_plan
 from lendsight.session import new_run_dir
 from lendsight.sources.tables import read_raw
 
 
+log = logging.getLogger("lendsight")
+
+
 class CreditRiskLake:
     def __init__(self, spark: SparkSession, raw_dir: str, work_dir: str | None = None, raw_reader=None):
         self.spark = spark
@@ -87,10 +91,16 @@ class CreditRiskLake:
             self.extras[f"unpersist:{table}"] = deduped
             return silver_plan.apply_silver(deduped, model)
 
+        fresh = ("silver", table) not in self._tables
         df = self._materialize("silver", table, build, by_customer=table == "application")
         held = self.extras.pop(f"unpersist:{table}", None)
         if held is not None:
             held.unpersist()
+        if fresh:
+            model = self.silver_models[table]
+            model.raw_rows = self.raw(table).count()
+            log.info("%s: %d rows before repeat removal, %d after; filled %s; dropped %s", table,
+                     model.raw_rows, model.fill.rows, sorted(model.fill.fill_values), list(model.fill.dropped))
         return df
 
     def first_fill_pass(self, table: str) -> DataFrame:
@@ -124,18 +134,35 @@ class CreditRiskLake:
             "pos_cash_summary": lambda: history.pos_cash_summary(self.silver("pos_cash_balance")),
             "credit_card_summary": lambda: history.credit_card_summary(self.silver("credit_card_balance")),
         }
-        return self._materialize("silver", name, builders[name], by_customer=True)
+        fresh = ("silver", name) not in self._tables
+        df = self._materialize("silver", name, builders[name], by_customer=True)
+        if fresh:
+            report = checks.check_unique_key(df, name).first()
+            if report.status != "PASS":
+                raise RuntimeError(f"{name} is not one row per customer: {report.asDict()}")
+        return df
 
     def summaries(self) -> dict[str, DataFrame]:
         return {n: self.summary(n) for n in history.SUMMARY_ORDER}
 
     def customer_credit_risk(self) -> DataFrame:
-        return self._materialize(
+        fresh = ("silver", "customer_credit_risk") not in self._tables
+        df = self._materialize(
             "silver",
             "customer_credit_risk",
             lambda: history.customer_credit_risk(self.silver("application"), self.summaries()),
             by_customer=True,
         )
+        if fresh:
+            grain = checks.check_join_grain(df, self.silver("application")).first()
+            if grain.CUSTOMER_ROWS != grain.APPLICATION_ROWS:
+                raise RuntimeError(f"the integration added or lost rows: {grain.asDict()}")
+            if grain.STATUS != "PASS":
+                repeated = (df.groupBy("SK_ID_CURR").count().where("count > 1")
+                            .orderBy("SK_ID_CURR").limit(10).collect())
+                log.warning("customer_credit_risk: %d keys repeat (first: %s)", grain.DUPLICATE_KEYS,
+                            [r.SK_ID_CURR for r in repeated])
+        return df
 
     # -- gold -------------------------------------------------------------
     def dim_customer(self) -> DataFrame:

@@ -9,6 +9,7 @@ which both cuts the lineage and lets every fit scan compact vectors.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,8 @@ from lendsight.plans.lake import CreditRiskLake, lake_for
 from lendsight.plans.refresh import default_lakehouse
 from lendsight.sources import sinks
 
+log = logging.getLogger("lendsight")
+
 KEY, LABEL = "SK_ID_CURR", "TARGET"
 SEED = 42
 TEST_FRACTION = 0.2
@@ -340,7 +343,8 @@ def publish_model_outputs(spark: SparkSession, raw_dir: str, root: str | None =
 def default_model_training(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The whole model job; returns the final comparison with the selected model."""
     job = model_job(spark, raw_dir)
-    publish_model_outputs(spark, raw_dir)
+    published = {r.TABLE_NAME: r.ROW_COUNT for r in publish_model_outputs(spark, raw_dir).collect()}
+    log.info("published %s", published)
     chosen = job.selected()
     rows = []
     for name in FINAL_MODELS:
