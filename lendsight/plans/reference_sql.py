@@ -478,3 +478,141 @@ GOLD_GRAIN_CHECK_SQL = gold_sql(
     " UNION ALL SELECT 'ML_FEATURES', count(*), count(DISTINCT f.SK_ID_CURR), count(*) FILTER (WHERE f.TARGET IS NULL)"
     " FROM fact_credit_risk f LEFT JOIN dim_customer d ON f.SK_ID_CURR = d.SK_ID_CURR"
 )
+
+
+# -- amount profiles over the distinct raw rows -------------------------------------
+def _amount_columns(table: str) -> list[str]:
+    return [c for c, _ in _fields(table, "double", ("AMT_",))]
+
+
+FINANCIAL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, min(d.{_q(c)}) AS min_value, max(d.{_q(c)}) AS max_value,"
+    f" avg(d.{_q(c)}) AS mean_value, quantile_disc(d.{_q(c)}, 0.5) AS median_value,"
+    f" count(*) FILTER (WHERE d.{_q(c)} < 0) AS negative_count, count(*) FILTER (WHERE d.{_q(c)} = 0) AS zero_count,"
+    f" q.p AS p999_value, count(*) FILTER (WHERE d.{_q(c)} > q.p) AS above_p999_count"
+    f" FROM {_distinct(t)} d, (SELECT quantile_disc({_q(c)}, 0.999) AS p FROM {_distinct(t)}) q GROUP BY q.p"
+    for t in config.RAW_TABLES for c in _amount_columns(t)
+)
+
+AMOUNT_OUTLIER_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, d.SK_ID_CURR, d.{_q(c)} AS amount"
+    f" FROM {_distinct(t)} d, (SELECT quantile_disc({_q(c)}, 0.999) AS p FROM {_distinct(t)}) q"
+    f" WHERE d.{_q(c)} > q.p"
+    for t in config.RAW_TABLES for c in _amount_columns(t)
+    if "SK_ID_CURR" in config.RAW_SCHEMAS[t].fieldNames()
+)
+
+
+# -- checks on the cleaning stages and the silver tables ---------------------------
+def _kept(table: str) -> list[tuple[str, str]]:
+    return [(c, ty) for c, ty in _fields(table) if c not in SAMPLE_SPARSE_COLUMNS[table]]
+
+
+_DERIVED_TABLES = ("application", "bureau", "credit_card_balance", "installments_payments", "pos_cash_balance",
+                   "previous_application")
+
+FEATURE_SUMMARY_SQL = _with(_silver_all(), " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS non_null_count,"
+    f" CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value,"
+    f" CAST(avg({c}) AS DOUBLE) AS mean_value FROM silver_{t}"
+    for t in _DERIVED_TABLES for c in config.DERIVED_COLUMNS[t]
+))
+
+WHITESPACE_CHECK_SQL = _with(_silver_all(), " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, u AS untrimmed_count, r AS repeated_whitespace_count,"
+    f" CASE WHEN u = 0 AND r = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM"
+    f" (SELECT count(*) FILTER (WHERE {_q(c)} <> trim({_q(c)}, ' ')) AS u,"
+    f" count(*) FILTER (WHERE regexp_matches({_q(c)}, '[ \\t\\n\\r\\f\\x0B]{{2,}}')) AS r FROM silver_{t})"
+    for t in config.RAW_TABLES for c, ty in _kept(t) if ty == "string"
+))
+
+OFFSET_CHECK_SQL = _with(_silver_all(), " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, s AS sentinel_count, n AS negative_count,"
+    f" CASE WHEN s = 0 AND n = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM"
+    f" (SELECT count(*) FILTER (WHERE {_q(c)} = {config.DAY_PLACEHOLDER}) AS s,"
+    f" count(*) FILTER (WHERE {_q(c)} < 0) AS n FROM silver_{t})"
+    for t in config.RAW_TABLES for c in config.CLEANING_RULES[t].offset_columns
+    if c not in SAMPLE_SPARSE_COLUMNS[t]
+))
+
+FINANCIAL_CHECK_SQL = _with(_silver_all(), " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, v AS violation_count,"
+    f" CASE WHEN v = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM (SELECT count(*) FILTER (WHERE {cond}) AS v"
+    f" FROM silver_{t})"
+    for t, c, cond in (
+        ("bureau", "AMT_CREDIT_SUM_DEBT", "AMT_CREDIT_SUM_DEBT < 0"),
+        ("bureau", "AMT_CREDIT_SUM_LIMIT", "AMT_CREDIT_SUM_LIMIT < 0"),
+        ("credit_card_balance", "AMT_DRAWINGS_ATM_CURRENT", "AMT_DRAWINGS_ATM_CURRENT < 0"),
+        ("credit_card_balance", "AMT_DRAWINGS_CURRENT", "AMT_DRAWINGS_CURRENT < 0"),
+        ("bureau", "AMT_CREDIT_SUM", f"AMT_CREDIT_SUM = {config.CREDIT_SUM_PLACEHOLDER}"),
+    )
+))
+
+
+def _after_first_fill(table: str, column: str) -> str:
+    """NULLs left in a column by the first fill pass, from the table's stats CTE."""
+    s = f"{table}__stats"
+    nulls = f"{s}.{_q(column + '__nulls')}" if column not in config.KEY_COLUMNS else None
+    if nulls is None:
+        return f"(SELECT count(*) - count({_q(column)}) FROM {table}__dedup)"
+    return f"CASE WHEN 100.0 * {nulls} / {s}.n < {config.SPARSE_THRESHOLD} THEN 0 ELSE {nulls} END"
+
+
+REMAINING_NULLS_CHECK_SQL = _with(_silver_all(), " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{t}' AS table_name, '{c}' AS column_name, {_after_first_fill(t, c)} AS null_count,"
+    f" {_PERCENT.format(n=_after_first_fill(t, c), d=f'{t}__stats.n')} AS null_percentage,"
+    f" CASE WHEN 100.0 * ({_after_first_fill(t, c)}) / {t}__stats.n >= {config.SPARSE_THRESHOLD}"
+    f" THEN 'HIGHLY_MISSING' ELSE 'NEEDS_REVIEW' END AS category FROM {t}__stats) WHERE null_count > 0"
+    for t in config.RAW_TABLES for c, _ in _fields(t)
+))
+
+SPARSE_COLUMNS_CHECK_SQL = _with(_silver_all(), " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(" + " + ".join(
+        f"(CASE WHEN count(*) > 0 AND 100.0 * (count(*) - count({_q(c)})) / count(*) >= {config.SPARSE_THRESHOLD}"
+        f" THEN 1 ELSE 0 END)" for c, _ in _kept(t)
+    ) + f" AS BIGINT) AS sparse_column_count, CASE WHEN " + " + ".join(
+        f"(CASE WHEN count(*) > 0 AND 100.0 * (count(*) - count({_q(c)})) / count(*) >= {config.SPARSE_THRESHOLD}"
+        f" THEN 1 ELSE 0 END)" for c, _ in _kept(t)
+    ) + f" = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM {t}__filled"
+    for t in config.RAW_TABLES
+))
+
+NO_NULLS_CHECK_SQL = _with(_silver_all(), " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(" + " + ".join(f"(count(*) - count({_q(c)}))" for c, _ in _kept(t))
+    + " AS BIGINT) AS total_nulls, CASE WHEN " + " + ".join(f"(count(*) - count({_q(c)}))" for c, _ in _kept(t))
+    + f" = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM {t}__filled"
+    for t in config.RAW_TABLES
+))
+
+
+def _sum_filter(table: str, conditions: list[str]) -> str:
+    if not conditions:
+        return "CAST(0 AS BIGINT)"
+    return "CAST(" + " + ".join(f"count(*) FILTER (WHERE {c})" for c in conditions) + " AS BIGINT)"
+
+
+def _quality_row(t: str) -> str:
+    rules = config.CLEANING_RULES[t]
+    s = f"{t}__stats"
+    fillable = [c for c, _ in _fields(t) if c not in config.KEY_COLUMNS]
+    filled_cells = " + ".join(
+        f"(CASE WHEN 100.0 * {s}.{_q(c + '__nulls')} / {s}.n < {config.SPARSE_THRESHOLD}"
+        f" THEN {s}.{_q(c + '__nulls')} ELSE 0 END)" for c in fillable)
+    offsets = [f"{_q(c)} = {config.DAY_PLACEHOLDER}" for c in rules.offset_columns if c not in SAMPLE_SPARSE_COLUMNS[t]]
+    invalid = [f"{_q(c)} < 0" for c in rules.non_negative_amounts if c not in SAMPLE_SPARSE_COLUMNS[t]]
+    invalid += [f"{_q(c)} = {config.CREDIT_SUM_PLACEHOLDER}" for c in rules.placeholder_amounts
+                if c not in SAMPLE_SPARSE_COLUMNS[t]]
+    base = [c for c, _ in _kept(t)]
+    final = "CAST(" + " + ".join(f"(count(*) - count({_q(c)}))" for c in base) + " AS BIGINT)"
+    return (
+        f"SELECT '{t}' AS table_name, r.n AS raw_rows, r.n - {s}.n AS duplicate_rows,"
+        f" CAST({len(SAMPLE_SPARSE_COLUMNS[t])} AS INTEGER) AS dropped_columns,"
+        f" CAST({filled_cells} AS BIGINT) AS filled_cells, f.p AS placeholder_cells, f.i AS invalid_amount_cells,"
+        f" z.n AS final_null_cells, CASE WHEN z.n = f.p + f.i THEN 'PASS' ELSE 'FAIL' END AS status"
+        f" FROM (SELECT count(*) AS n FROM {t}) r, {s},"
+        f" (SELECT {_sum_filter(t, offsets)} AS p, {_sum_filter(t, invalid)} AS i FROM {t}__filled) f,"
+        f" (SELECT {final} AS n FROM silver_{t}) z"
+    )
+
+
+DATA_QUALITY_REPORT_SQL = _with(_silver_all(), " UNION ALL ".join(_quality_row(t) for t in config.RAW_TABLES))

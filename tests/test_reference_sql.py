@@ -26,6 +26,16 @@ REPORTS = dict(
     history_cardinality=R.HISTORY_CARDINALITY_SQL, table_overview=R.TABLE_OVERVIEW_SQL,
     summary_key_check=R.SUMMARY_KEY_CHECK_SQL, utilization_null_check=R.UTILIZATION_NULL_CHECK_SQL,
     join_grain_check=R.JOIN_GRAIN_CHECK_SQL, gold_grain_check=R.GOLD_GRAIN_CHECK_SQL,
+    financial_profile=R.FINANCIAL_PROFILE_SQL,
+    amount_outlier_rows=R.AMOUNT_OUTLIER_ROWS_SQL,
+    feature_summary=R.FEATURE_SUMMARY_SQL,
+    whitespace_check=R.WHITESPACE_CHECK_SQL,
+    offset_check=R.OFFSET_CHECK_SQL,
+    financial_check=R.FINANCIAL_CHECK_SQL,
+    remaining_nulls_check=R.REMAINING_NULLS_CHECK_SQL,
+    sparse_columns_check=R.SPARSE_COLUMNS_CHECK_SQL,
+    no_nulls_check=R.NO_NULLS_CHECK_SQL,
+    data_quality_report=R.DATA_QUALITY_REPORT_SQL,
 )
 
 
