@@ -25,6 +25,12 @@ from lendsight.operators.ranking import exact_medians
 
 FEATURES = "features"
 WEIGHT = "weight"
+# Candidate thresholds per continuous feature. A single tree's quality depends
+# on finding the best threshold, so it gets enough bins to approach an exact
+# search; the forest samples features per split and is far less sensitive, so
+# it uses fewer bins and fits faster.
+TREE_BINS = 1024
+FOREST_BINS = 256
 
 
 def feature_roles(df: DataFrame, key: str = "SK_ID_CURR", label: str = "TARGET") -> list[tuple[str, int, str]]:
@@ -156,14 +162,14 @@ def logistic_regression(C: float, total_weight: float, label: str = "TARGET") ->
 def decision_tree(max_depth: int = 8, min_instances: int = 1, seed: int = 42, label: str = "TARGET") -> DecisionTreeClassifier:
     return DecisionTreeClassifier(
         featuresCol=FEATURES, labelCol=label, weightCol=WEIGHT, impurity="gini", maxDepth=max_depth,
-        minInstancesPerNode=min_instances, maxBins=64, seed=seed,
+        minInstancesPerNode=min_instances, maxBins=TREE_BINS, seed=seed,
     )
 
 
 def random_forest(trees: int = 100, max_depth: int = 10, seed: int = 42, label: str = "TARGET") -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol=FEATURES, labelCol=label, weightCol=WEIGHT, impurity="gini", numTrees=trees,
-        maxDepth=max_depth, featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, maxBins=64,
+        maxDepth=max_depth, featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, maxBins=FOREST_BINS,
         seed=seed,
     )
 

@@ -201,6 +201,7 @@ class DefaultModelJob:
 
 
 def model_job(spark: SparkSession, raw_dir: str) -> DefaultModelJob:
+    """The model job of this session's run over ``raw_dir``, fitted lazily once."""
     lake = lake_for(spark, raw_dir)
     job = lake.extras.get("model_job")
     if job is None:
@@ -210,25 +211,33 @@ def model_job(spark: SparkSession, raw_dir: str) -> DefaultModelJob:
 
 # -- job entry points -----------------------------------------------------------
 def feature_roles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Model input columns split into numeric and categorical features, key and label
+    excluded."""
     return spark.createDataFrame(model_job(spark, raw_dir).roles(), "column_name string, position int, role string")
 
 
 def stratified_split(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Labelled feature rows split 80/20 into train and test with the default rate kept
+    in both."""
     return model_job(spark, raw_dir).split().select(KEY, LABEL, "SPLIT")
 
 
 def feature_preprocessing(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The preprocessing fitted on training rows: fill values, centres and scales, one-
+    hot categories."""
     return spark.createDataFrame(
         model_job(spark, raw_dir).preprocessor().report_rows(),
         "feature_name string, source_column string, fill_value double, center double, scale double, category string")
 
 
 def balanced_weights(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Class weights that balance defaulters and non-defaulters in training."""
     rows = [(c, n, w) for c, (n, w) in model_job(spark, raw_dir).weights().items()]
     return spark.createDataFrame(rows, "TARGET int, class_count bigint, weight double")
 
 
 def logistic_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Coefficients and intercept of the class-balanced L2 logistic regression."""
     job = model_job(spark, raw_dir)
     model = job.base_model("Logistic Regression")
     rows = list(zip(job.preprocessor().feature_names, map(float, model.coefficients.toArray())))
@@ -237,14 +246,19 @@ def logistic_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def decision_tree_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Test-row predictions of the class-balanced Gini tree of depth at most 8."""
     return model_job(spark, raw_dir).scored("Decision Tree")
 
 
 def random_forest_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Test-row predictions of the class-balanced forest of 100 trees of depth at most
+    10."""
     return model_job(spark, raw_dir).scored("Random Forest")
 
 
 def classification_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 of each base model on the test rows, as
+    percentages."""
     job = model_job(spark, raw_dir)
     rows = []
     for name in BASE_MODELS:
@@ -254,6 +268,7 @@ def classification_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Test ROC AUC of each base model's default probability."""
     job = model_job(spark, raw_dir)
     return spark.createDataFrame([(n, job.evaluation(n)["ROC_AUC"]) for n in BASE_MODELS], "MODEL string, ROC_AUC double")
 
@@ -273,12 +288,16 @@ def confusion_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def logistic_tuning(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean three-fold cross-validated AUC of each regularisation and weighting, best
+    refitted."""
     scores, _, best = model_job(spark, raw_dir).tuned_logistic()
     rows = [(c, w, s, i == best) for i, ((c, w), s) in enumerate(zip(LOGISTIC_GRID, scores))]
     return spark.createDataFrame(rows, "C double, class_weight string, mean_cv_auc double, selected boolean")
 
 
 def tree_tuning(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean three-fold cross-validated AUC of each depth, split size and weighting, best
+    refitted."""
     scores, _, best = model_job(spark, raw_dir).tuned_tree()
     rows = [(d, s, w, sc, i == best) for i, ((d, s, w), sc) in enumerate(zip(TREE_GRID, scores))]
     return spark.createDataFrame(
@@ -299,6 +318,7 @@ def _comparison_rows(job: DefaultModelJob, rounded: bool = True):
 
 
 def model_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Five test metrics of the base models, then of the tuned models and the forest."""
     return spark.createDataFrame(
         _comparison_rows(model_job(spark, raw_dir)),
         "COMPARISON string, POSITION int, MODEL string, ACCURACY double, PRECISION double, RECALL double,"
@@ -306,6 +326,8 @@ def model_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def model_selection(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The final model: highest test AUC among tuned logistic regression, tuned tree and
+    forest."""
     job = model_job(spark, raw_dir)
     name = job.selected()
     auc = job.evaluation(name)["ROC_AUC"]
@@ -313,14 +335,19 @@ def model_selection(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def credit_risk_predictions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Test applications scored by the selected model, with predicted class and risk
+    level."""
     return model_job(spark, raw_dir).predictions()
 
 
 def feature_importance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 20 encoded features that matter most to the selected model."""
     return modeling.top_features(spark, model_job(spark, raw_dir).importance_pairs(), 20)
 
 
 def prediction_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Predicted defaulters and non-defaulters among the test applications, by class and
+    risk level."""
     preds = model_job(spark, raw_dir).predictions()
     by_class = preds.groupBy(F.col("PREDICTED_TARGET").cast("string").alias("GROUP_VALUE")).agg(
         F.count(F.lit(1)).alias("RECORD_COUNT")).withColumn("GROUP_TYPE", F.lit("PREDICTED_TARGET"))
@@ -370,6 +397,8 @@ def high_risk_applications(spark: SparkSession, raw_dir: str, k: int = 100) -> D
 
 
 def predicted_risk_by_segment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per segment, mean predicted default probability and high-risk share beside the
+    actual default rate of the scored test applications."""
     job = model_job(spark, raw_dir)
     preds = job.predictions().select(KEY, "DEFAULT_PROBABILITY", "RISK_LEVEL", "ACTUAL_TARGET")
     joined = preds.join(job.lake.fact().select(KEY, *gold.SEGMENTS), KEY, "inner")

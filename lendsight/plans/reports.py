@@ -52,45 +52,62 @@ def dedup_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Columns holding NULLs in each raw table (over distinct rows), with type, rows,
+    NULL count and share."""
     return _per_table(spark, raw_dir, profiling.null_profile)
 
 
 def category_frequencies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Frequency of every exact value of every text column, to spot rare, misspelt or
+    padded categories."""
     return _per_table(spark, raw_dir, profiling.category_frequencies)
 
 
 def whitespace_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Text values with leading or trailing spaces, with their trimmed form and
+    frequency."""
     return _per_table(spark, raw_dir, profiling.whitespace_variants)
 
 
 def case_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Categories written in several ways once case and outer spaces are ignored."""
     return _per_table(spark, raw_dir, profiling.case_variants)
 
 
 def offset_ranges(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Minimum, maximum and mean of every day and month offset, placeholders included."""
     return _per_table(spark, raw_dir, profiling.offset_ranges)
 
 
 def financial_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Range, mean, median, negatives, zeros, 99.9th percentile and count above it for
+    every amount column."""
     return _per_table(spark, raw_dir, profiling.financial_profile)
 
 
 def amount_outlier_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows whose amount lies above its column's 99.9th percentile, listed for review,
+    not removed."""
     return _per_table(spark, raw_dir, profiling.amount_outlier_rows)
 
 
 def history_cardinality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How history rows spread over their ids: rows, distinct ids, mean rows per id, ids
+    on several rows."""
     lake = lake_for(spark, raw_dir)
     return profiling.union_all(
         profiling.history_cardinality(lake.deduped(t), t, key) for t, key in HISTORY_IDS.items())
 
 
 def schema_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every column of every raw table with position, type, naming family and a date-
+    like flag."""
     lake = lake_for(spark, raw_dir)
     return profiling.schema_report(spark, {t: lake.raw(t) for t in config.RAW_TABLES})
 
 
 def table_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows, columns and distinct keys of each raw table as stored."""
     lake = lake_for(spark, raw_dir)
     return profiling.union_all(
         profiling.table_overview(lake.raw(t), t, "SK_ID_BUREAU" if t == "bureau_balance" else "SK_ID_CURR")
@@ -98,6 +115,7 @@ def table_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def feature_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Non-NULL count, minimum, maximum and mean of the 13 derived feature columns."""
     lake = lake_for(spark, raw_dir)
     return profiling.union_all(
         profiling.feature_summary(lake.silver(t), t, cols) for t, cols in config.DERIVED_COLUMNS.items())
@@ -114,48 +132,62 @@ def segment_default_rates_from_applications(spark: SparkSession, raw_dir: str) -
 
 # -- checks -------------------------------------------------------------------
 def remaining_nulls_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Columns still holding NULLs after the first fill pass, as highly missing or
+    needing review."""
     lake = lake_for(spark, raw_dir)
     return profiling.union_all(checks.check_remaining_nulls(lake.first_fill_pass(t), t) for t in config.RAW_TABLES)
 
 
 def sparse_columns_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per table, columns at least half NULL after the sparse drop; passes when there
+    are none."""
     lake = lake_for(spark, raw_dir)
     return profiling.union_all(checks.check_no_sparse_columns(lake.filled(t), t) for t in config.RAW_TABLES)
 
 
 def no_nulls_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per table, NULL cells left right after both fill passes; passes when there are
+    none."""
     lake = lake_for(spark, raw_dir)
     return profiling.union_all(checks.check_no_nulls(lake.filled(t), t) for t in config.RAW_TABLES)
 
 
 def count_type_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whether the nine counts stored as doubles are ints in the cleaned tables."""
     lake = lake_for(spark, raw_dir)
     return checks.check_types(spark, {t: lake.silver(t) for t in COUNT_COLUMNS}, COUNT_COLUMNS)
 
 
 def whitespace_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per cleaned text column, values with outer spaces or whitespace runs; passes when
+    there are none."""
     lake = lake_for(spark, raw_dir)
     return profiling.union_all(checks.check_whitespace(lake.silver(t), t) for t in config.RAW_TABLES)
 
 
 def offset_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per cleaned offset column, placeholders and negative values left; passes when
+    there are none."""
     lake = lake_for(spark, raw_dir)
     return profiling.union_all(
         checks.check_offsets(lake.silver(t), t, config.CLEANING_RULES[t].offset_columns) for t in config.RAW_TABLES)
 
 
 def financial_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Violations of the five amount validity rules in cleaned bureau and card rows."""
     lake = lake_for(spark, raw_dir)
     return checks.check_financials(lake.silver("bureau"), lake.silver("credit_card_balance"))
 
 
 def derived_columns_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whether each of the 13 derived feature columns exists in its cleaned table."""
     lake = lake_for(spark, raw_dir)
     return checks.check_columns_present(spark, {t: lake.silver(t) for t in config.DERIVED_COLUMNS},
                                         config.DERIVED_COLUMNS)
 
 
 def summary_key_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whether each history summary has one row per customer and no NULL customer."""
     lake = lake_for(spark, raw_dir)
     order = ("bureau_summary", "bureau_balance_summary", "credit_card_summary", "installments_summary",
              "pos_cash_summary", "previous_application_summary")
@@ -163,20 +195,26 @@ def summary_key_check(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def utilization_null_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Card summary rows with missing average or maximum utilisation (expected none)."""
     return checks.check_utilization_nulls(lake_for(spark, raw_dir).summary("credit_card_summary"))
 
 
 def join_grain_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whether the integrated customer table keeps one row per application and per key."""
     lake = lake_for(spark, raw_dir)
     return checks.check_join_grain(lake.customer_credit_risk(), lake.silver("application"))
 
 
 def gold_grain_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows, distinct customers and missing labels in the customer dimension, fact and
+    feature table."""
     lake = lake_for(spark, raw_dir)
     return checks.check_gold_grain(lake.dim_customer(), lake.fact(), lake.ml_features())
 
 
 def gold_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Row counts of the integrated customer table and the eight gold tables, for
+    reconciliation."""
     lake = lake_for(spark, raw_dir)
     tables = {"CUSTOMER_CREDIT_RISK": lake.customer_credit_risk()}
     tables.update({name.upper(): lake.gold_table(name) for name in GOLD_TABLES})
