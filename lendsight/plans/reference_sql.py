@@ -237,27 +237,38 @@ def _with(ctes, final: str) -> str:
     return "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in ctes) + "\n" + final
 
 
-def _silver_all() -> list[tuple[str, str]]:
+def _silver_all(sparse_sets: dict | None = None) -> list[tuple[str, str]]:
     out = []
     for t in config.RAW_TABLES:
-        out += silver_ctes(t)
+        out += silver_ctes(t, (sparse_sets or {}).get(t))
     return out
 
 
-def silver_sql(table: str) -> str:
-    return _with(silver_ctes(table), f"SELECT * FROM silver_{table}")
+def silver_sql(table: str, sparse=None) -> str:
+    return _with(silver_ctes(table, sparse), f"SELECT * FROM silver_{table}")
 
 
-def summary_sql(name: str) -> str:
+def summary_sql(name: str, sparse_sets: dict | None = None) -> str:
     ctes = []
     for t in _SUMMARY_NEEDS[name]:
-        ctes += silver_ctes(t)
+        ctes += silver_ctes(t, (sparse_sets or {}).get(t))
     ctes.append(next(c for c in SUMMARY_CTES if c[0] == name))
     return _with(ctes, f"SELECT * FROM {name}")
 
 
-def gold_sql(final: str) -> str:
-    return _with(_silver_all() + SUMMARY_CTES + GOLD_CTES, final)
+def gold_sql(final: str, sparse_sets: dict | None = None) -> str:
+    return _with(_silver_all(sparse_sets) + SUMMARY_CTES + GOLD_CTES, final)
+
+
+def sparse_columns_sql(table: str) -> str:
+    """The non-key columns of a raw table at or above the sparse threshold, over
+    its distinct rows, one row per column."""
+    cols = [c for c, _ in _fields(table) if c not in config.KEY_COLUMNS]
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name FROM {_distinct(table)}"
+        f" HAVING count(*) > 0 AND 100.0 * (count(*) - count({_q(c)})) / count(*) >= {config.SPARSE_THRESHOLD}"
+        for c in cols
+    )
 
 
 ML_FEATURES_SELECT = (
@@ -289,7 +300,7 @@ ML_FEATURES_SELECT = (
     + " FROM fact_credit_risk f LEFT JOIN dim_customer d ON f.SK_ID_CURR = d.SK_ID_CURR"
 )
 
-_SEGMENT_UNION = " UNION ALL ".join(
+SEGMENT_RISK_SELECT = " UNION ALL ".join(
     f"SELECT '{seg_type}' AS SEGMENT_TYPE, {col} AS SEGMENT, count(*) AS CUSTOMER_COUNT,"
     f" CAST(sum(TARGET) AS BIGINT) AS DEFAULT_COUNT,"
     f" {_PERCENT.format(n='sum(TARGET)', d='count(*)')} AS DEFAULT_RATE_PERCENT,"
@@ -316,7 +327,7 @@ APPLICATION_METRICS_SQL = gold_sql(
     + " AS DEFAULT_RATE_PERCENT, sum(AMT_CREDIT) AS TOTAL_CREDIT, avg(AMT_CREDIT) AS AVERAGE_CREDIT,"
     " avg(AMT_INCOME_TOTAL) AS AVERAGE_INCOME FROM fact_credit_risk"
 )
-SEGMENT_RISK_SQL = gold_sql(_SEGMENT_UNION)
+SEGMENT_RISK_SQL = gold_sql(SEGMENT_RISK_SELECT)
 CONTRACT_TYPE_RISK_SQL = gold_sql(
     "SELECT NAME_CONTRACT_TYPE AS CONTRACT_TYPE, count(*) AS CUSTOMER_COUNT,"
     " CAST(sum(TARGET) AS BIGINT) AS DEFAULT_COUNT, "
@@ -426,7 +437,7 @@ _RAW_SEGMENTS = (
     " (SELECT DISTINCT * FROM application))"
 )
 SEGMENT_DEFAULT_RATES_FROM_APPLICATIONS_SQL = _with(
-    [("fact_credit_risk", _RAW_SEGMENTS)], _SEGMENT_UNION)
+    [("fact_credit_risk", _RAW_SEGMENTS)], SEGMENT_RISK_SELECT)
 
 GOLD_ROW_COUNTS_SQL = gold_sql(
     " UNION ALL ".join(
@@ -437,7 +448,7 @@ GOLD_ROW_COUNTS_SQL = gold_sql(
                                   " WHERE NAME_CONTRACT_TYPE IS NOT NULL)"),
             ("dim_customer_segment", "dim_customer_segment"), ("fact_credit_risk", "fact_credit_risk"),
             ("application_metrics", "(SELECT 1)"),
-            ("segment_risk", f"({_SEGMENT_UNION})"),
+            ("segment_risk", f"({SEGMENT_RISK_SELECT})"),
             ("contract_type_risk", "(SELECT DISTINCT NAME_CONTRACT_TYPE FROM fact_credit_risk)"),
             ("ml_features", "fact_credit_risk f LEFT JOIN dim_customer d ON f.SK_ID_CURR = d.SK_ID_CURR"),
         )

@@ -8,6 +8,7 @@ from lendsight.sources import export_table, ingest_csv, manage_layer, read_expor
 
 
 def test_csv_ingest_enforces_the_declared_schema(spark, scratch):
+    # Made-up rows for the test, with a blank and a padded status.
     path = os.path.join(scratch, "bureau_balance.csv")
     with open(path, "w") as f:
         f.write("SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n5001709,0,C\n5001709,-1,\n5001710,-2, X \n")
@@ -18,6 +19,7 @@ def test_csv_ingest_enforces_the_declared_schema(spark, scratch):
 
 
 def test_csv_ingest_fails_on_a_type_drift(spark, scratch):
+    # A deliberately corrupted key, made up for the test.
     path = os.path.join(scratch, "bad.csv")
     with open(path, "w") as f:
         f.write("SK_ID_BUREAU,MONTHS_BALANCE,STATUS\nnot-a-number,0,C\n")
