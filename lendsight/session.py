@@ -15,6 +15,14 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming de-duplication keeps one state entry per distinct row (no
+    # watermark may drop late rows); RocksDB keeps that state on local disk
+    # instead of the executor heap. A checkpoint stays tied to the provider it
+    # was started with.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # No web server unless the caller asks for one.
+    "spark.ui.enabled": "false",
 }
 
 
