@@ -225,20 +225,32 @@ def name_family(name: str) -> str | None:
     return None
 
 
-def schema_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+def schema_report(spark: SparkSession, tables: dict[str, DataFrame], prefixes=(), contains=()) -> DataFrame:
     """Every column of every table with type, position and naming family.
 
-    Built from the tables' schemas, so it reads only file metadata.
+    ``prefixes`` and ``contains`` narrow the report to names starting with, or
+    containing, one of the given strings. Built from the tables' schemas, so it
+    reads only file metadata.
     """
     rows = []
     for table, df in tables.items():
         for pos, f in enumerate(df.schema.fields, start=1):
+            if prefixes and not f.name.startswith(tuple(prefixes)):
+                continue
+            if contains and not any(m in f.name for m in contains):
+                continue
             rows.append((table, f.name, pos, short_type_name(f.dataType), name_family(f.name),
                          any(m in f.name for m in DATE_LIKE_MARKERS)))
     schema = "table_name string, column_name string, position int, data_type string, name_family string, date_like boolean"
     return spark.createDataFrame(rows, schema)
 
 
+def table_preview(df: DataFrame, key_column: str, n: int = 10) -> DataFrame:
+    """The first ``n`` rows by key: a top-k, so each task keeps only its own n
+    best rows before the final merge."""
+    return df.orderBy(key_column).limit(n)
+
+
 def table_overview(df: DataFrame, table: str, key_column: str) -> DataFrame:
     agg = df.agg(F.count(F.lit(1)).alias("row_count"), F.countDistinct(key_column).alias("distinct_keys"))
     return agg.select(F.lit(table).alias("table_name"), "row_count", F.lit(len(df.columns)).alias("column_count"),

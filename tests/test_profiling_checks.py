@@ -73,3 +73,11 @@ def test_unique_key_and_join_grain(spark):
     base = spark.createDataFrame([(1,), (2,)], "SK_ID_CURR long")
     g = checks.check_join_grain(base, base).first()
     assert (g.APPLICATION_ROWS, g.CUSTOMER_ROWS, g.DISTINCT_CUSTOMERS, g.STATUS) == (2, 2, 2, "PASS")
+
+
+def test_schema_report_filters_and_preview(spark):
+    df = spark.createDataFrame([(3, 1.0, 5), (1, 2.0, 6), (2, None, 7)], "SK_ID_CURR long, AMT_X double, DAYS_Y int")
+    got = [r.column_name for r in profiling.schema_report(spark, {"t": df}, prefixes=("AMT_", "DAYS_")).collect()]
+    assert got == ["AMT_X", "DAYS_Y"]
+    assert [r.column_name for r in profiling.schema_report(spark, {"t": df}, contains=("_Y",)).collect()] == ["DAYS_Y"]
+    assert [r.SK_ID_CURR for r in profiling.table_preview(df, "SK_ID_CURR", 2).collect()] == [1, 2]
