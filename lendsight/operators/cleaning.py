@@ -204,12 +204,21 @@ def normalize_whitespace(df: DataFrame, columns=None) -> DataFrame:
     return df.withColumns({c: collapse_whitespace(c) for c in present}) if present else df
 
 
-def null_placeholder_offsets(df: DataFrame, columns, value: int = config.DAY_PLACEHOLDER) -> DataFrame:
-    """Turn the "no date" placeholder into NULL, then keep the offset's magnitude."""
+def null_sentinel(df: DataFrame, columns, value: int = config.DAY_PLACEHOLDER) -> DataFrame:
+    """Turn the "no date" placeholder into NULL."""
     present = [c for c in columns if c in df.columns]
-    if not present:
-        return df
-    return df.withColumns({c: F.abs(null_if_placeholder(c, value)) for c in present})
+    return df.withColumns({c: null_if_placeholder(c, value) for c in present}) if present else df
+
+
+def absolute_offsets(df: DataFrame, columns) -> DataFrame:
+    """Keep each offset's magnitude (past and future offsets look alike after this)."""
+    present = [c for c in columns if c in df.columns]
+    return df.withColumns({c: F.abs(F.col(c)) for c in present}) if present else df
+
+
+def null_placeholder_offsets(df: DataFrame, columns, value: int = config.DAY_PLACEHOLDER) -> DataFrame:
+    """Placeholder to NULL, then magnitude; Catalyst collapses the two projections."""
+    return absolute_offsets(null_sentinel(df, columns, value), columns)
 
 
 def null_negative_amounts(df: DataFrame, columns) -> DataFrame:

@@ -146,7 +146,7 @@ def with_weights(df: DataFrame, weights: dict | None, label: str = "TARGET") ->
     return df.withColumn(WEIGHT, F.create_map(*items)[F.col(label)])
 
 
-def logistic_regression(C: float, total_weight: float, label: str = "TARGET") -> LogisticRegression:
+def logistic_regression(C: float, total_weight: float, label: str = "TARGET", tol: float = 1e-8) -> LogisticRegression:
     """L2 logistic regression minimising 0.5 |w|^2 + C * sum(weight * logloss).
 
     MLlib minimises the weighted mean loss plus regParam / 2 |w|^2, so the two
@@ -155,7 +155,7 @@ def logistic_regression(C: float, total_weight: float, label: str = "TARGET") ->
     """
     return LogisticRegression(
         featuresCol=FEATURES, labelCol=label, weightCol=WEIGHT, regParam=1.0 / (C * total_weight),
-        elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=1000, tol=1e-8,
+        elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=1000, tol=tol,
     )
 
 

@@ -143,8 +143,9 @@ def financial_profile(df: DataFrame, table: str) -> DataFrame:
     """Range, mean, median, negatives, zeros, 99.9th percentile and the count
     strictly above it, for every AMT_ column.
 
-    Pass one sketches the quantiles and takes the exact statistics; pass two
-    counts values above each cut-off, which it reads as a literal map.
+    Pass one sketches the 99.9th percentiles; pass two takes the exact
+    statistics, the median sketch and the count above each cut-off, which it
+    reads as a literal.
     """
     cols = amount_columns(df)
     if not cols:

@@ -35,6 +35,10 @@ TREE_GRID = [(d, s, w) for d in (5, 8, 12, 16) for s in (2, 10, 20) for w in ("b
 # comes closest is used instead (a node of s rows can then still be split
 # when both children keep at least s / 2 of them).
 MIN_INSTANCES_PER_CHILD = {2: 1, 10: 5, 20: 10}
+# Cross-validation fits only rank grid points by AUC, which does not move at
+# the coefficient precision a looser L-BFGS tolerance gives up; the base and
+# refitted models keep the tight default.
+CV_TOLERANCE = 1e-6
 # Grid points fitted at once; each fit is itself distributed.
 PARALLEL_FITS = 8
 
@@ -94,10 +98,10 @@ class DefaultModelJob:
             self.preprocessor().transform(self.test(), keep=[KEY, LABEL]), "test_vectors"))
 
     # -- base models ----------------------------------------------------------
-    def _fit_logistic(self, vectors: DataFrame, C: float, balanced: bool, weights: dict):
+    def _fit_logistic(self, vectors: DataFrame, C: float, balanced: bool, weights: dict, tol: float = 1e-8):
         data = vectors if balanced else vectors.withColumn(modeling.WEIGHT, F.lit(1.0))
         total = sum(n * (w if balanced else 1.0) for n, w in weights.values())
-        return modeling.logistic_regression(C, total, LABEL).fit(data)
+        return modeling.logistic_regression(C, total, LABEL, tol).fit(data)
 
     def _fit_tree(self, vectors: DataFrame, depth: int, min_split: int, balanced: bool):
         data = vectors if balanced else vectors.withColumn(modeling.WEIGHT, F.lit(1.0))
@@ -143,17 +147,21 @@ class DefaultModelJob:
             train = self.train()
             marked = self._write(
                 ranking.stratified_buckets(train, LABEL, [1 / 3, 2 / 3], seed=SEED, bucket_col="__fold"), "folds")
-            out = []
-            for f in range(FOLDS):
+            roles = self.roles()
+
+            def fold(f):
                 fit_rows = marked.where(F.col("__fold") != f).drop("__fold")
                 held = marked.where(F.col("__fold") == f).drop("__fold")
-                pre = modeling.fit_preprocessor(fit_rows, self.roles())
+                pre = modeling.fit_preprocessor(fit_rows, roles)
                 weights = modeling.class_weights(fit_rows, LABEL)
                 fit_vec = self._write(modeling.with_weights(pre.transform(fit_rows, keep=[KEY, LABEL]), weights, LABEL),
                                       f"fold{f}_fit")
                 held_vec = self._write(pre.transform(held, keep=[KEY, LABEL]), f"fold{f}_held")
-                out.append((fit_vec, held_vec, weights))
-            return out
+                return fit_vec, held_vec, weights
+
+            # The folds are independent; their small fitting jobs run side by side.
+            with ThreadPoolExecutor(max_workers=FOLDS) as pool:
+                return list(pool.map(fold, range(FOLDS)))
         return self._once("folds", build)
 
     def _cv_auc(self, fit) -> float:
@@ -173,7 +181,8 @@ class DefaultModelJob:
 
     def tuned_logistic(self):
         def build():
-            scores, best = self._tune(LOGISTIC_GRID, lambda vec, w, p: self._fit_logistic(vec, p[0], p[1] == "balanced", w))
+            scores, best = self._tune(LOGISTIC_GRID, lambda vec, w, p: self._fit_logistic(
+                vec, p[0], p[1] == "balanced", w, tol=CV_TOLERANCE))
             c, cw = LOGISTIC_GRID[best]
             model = self._fit_logistic(self.train_vectors(), c, cw == "balanced", self.weights())
             return scores, model, best
