@@ -27,7 +27,8 @@ log = logging.getLogger("lendsight")
 
 
 class CreditRiskLake:
-    def __init__(self, spark: SparkSession, raw_dir: str, work_dir: str | None = None, raw_reader=None):
+    def __init__(self, spark: SparkSession, raw_dir: str, work_dir: str | None = None, raw_reader=None,
+                 bucketed: bool = True):
         self.spark = spark
         self.raw_dir = raw_dir
         self.work_dir = work_dir or new_run_dir(spark, "lake")
@@ -36,11 +37,15 @@ class CreditRiskLake:
         self._raw_reader = raw_reader
         self._tables: dict[tuple[str, str], DataFrame] = {}
         self.silver_models: dict[str, silver_plan.SilverModel] = {}
+        # Objects later jobs attach to this run, such as the fitted model job.
         self.extras: dict[str, object] = {}
         # Customer-grain tables are bucketed by SK_ID_CURR into the same number
         # of buckets, so every join and distinct on the key between them runs
         # without a shuffle. History tables are not bucketed: a customer with a
-        # huge history would make one bucket huge.
+        # huge history would make one bucket huge. Bucketed joins bypass AQE's
+        # skew splitting, so for applications where one key holds a large share
+        # of the rows, pass ``bucketed=False`` and let AQE split it instead.
+        self.bucketed = bucketed
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.database = f"lendsight_{uuid.uuid4().hex[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.work_dir}/catalog'")
@@ -54,7 +59,7 @@ class CreditRiskLake:
         if key not in self._tables:
             df = build()
             path = self.path(layer, name)
-            if by_customer:
+            if by_customer and self.bucketed:
                 table = f"{self.database}.{layer}_{name}"
                 # One file per bucket: the rows are first hash-partitioned the
                 # way the buckets are.
@@ -82,26 +87,21 @@ class CreditRiskLake:
         return self.silver_models[table]
 
     def silver(self, table: str) -> DataFrame:
-        def build():
-            # The de-duplicated rows feed the fit (two small jobs) and the
-            # write; keep them rather than shuffling the raw table three times.
+        if ("silver", table) not in self._tables:
+            # The de-duplicated rows feed the fit (two or three small jobs) and
+            # the write; keep them rather than shuffling the raw table each time.
             deduped = self.deduped(table).persist(StorageLevel.MEMORY_AND_DISK)
-            model = silver_plan.fit_silver(deduped, table)
-            self.silver_models[table] = model
-            self.extras[f"unpersist:{table}"] = deduped
-            return silver_plan.apply_silver(deduped, model)
-
-        fresh = ("silver", table) not in self._tables
-        df = self._materialize("silver", table, build, by_customer=table == "application")
-        held = self.extras.pop(f"unpersist:{table}", None)
-        if held is not None:
-            held.unpersist()
-        if fresh:
-            model = self.silver_models[table]
+            try:
+                model = silver_plan.fit_silver(deduped, table)
+                self.silver_models[table] = model
+                self._materialize("silver", table, lambda: silver_plan.apply_silver(deduped, model),
+                                  by_customer=table == "application")
+            finally:
+                deduped.unpersist()
             model.raw_rows = self.raw(table).count()
             log.info("%s: %d rows before repeat removal, %d after; filled %s; dropped %s", table,
                      model.raw_rows, model.fill.rows, sorted(model.fill.fill_values), list(model.fill.dropped))
-        return df
+        return self._tables[("silver", table)]
 
     def first_fill_pass(self, table: str) -> DataFrame:
         """De-duplicated rows after the first fill pass, before any column is
