@@ -136,7 +136,8 @@ def fit_fill_plan(
     candidates = [c for c in df.columns if c not in keys]
     # Pass one counts NULLs; only the columns that will be filled are then
     # sketched (pass two), so the sketch cost follows the fill columns, not
-    # the table width. Callers keep ``df`` persisted across both passes.
+    # the table width. Callers pass a materialized table, so both passes are
+    # plain scans.
     rows, nulls, _ = null_counts_and_medians(df, (), accuracy)
     if rows == 0:
         return FillPlan(rows=0, null_counts=nulls, keys=keys)

@@ -13,7 +13,6 @@ import logging
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lendsight import config
@@ -79,7 +78,10 @@ class CreditRiskLake:
         return read_raw(self.spark, self.raw_dir, table)
 
     def deduped(self, table: str) -> DataFrame:
-        return cleaning.drop_duplicate_rows(self.raw(table))
+        """The raw table's distinct rows, written once per run: the silver fit,
+        its apply and every profile and check over distinct rows scan this
+        instead of repeating the whole-row shuffle."""
+        return self._materialize("distinct", table, lambda: cleaning.drop_duplicate_rows(self.raw(table)))
 
     # -- silver -----------------------------------------------------------
     def silver_model(self, table: str) -> silver_plan.SilverModel:
@@ -88,16 +90,11 @@ class CreditRiskLake:
 
     def silver(self, table: str) -> DataFrame:
         if ("silver", table) not in self._tables:
-            # The de-duplicated rows feed the fit (two or three small jobs) and
-            # the write; keep them rather than shuffling the raw table each time.
-            deduped = self.deduped(table).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                model = silver_plan.fit_silver(deduped, table)
-                self.silver_models[table] = model
-                self._materialize("silver", table, lambda: silver_plan.apply_silver(deduped, model),
-                                  by_customer=table == "application")
-            finally:
-                deduped.unpersist()
+            deduped = self.deduped(table)
+            model = silver_plan.fit_silver(deduped, table)
+            self.silver_models[table] = model
+            self._materialize("silver", table, lambda: silver_plan.apply_silver(deduped, model),
+                              by_customer=table == "application")
             model.raw_rows = self.raw(table).count()
             log.info("%s: %d rows before repeat removal, %d after; filled %s; dropped %s", table,
                      model.raw_rows, model.fill.rows, sorted(model.fill.fill_values), list(model.fill.dropped))
