@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lendsight import config
 from lendsight.operators import checks, gold, profiling
-from lendsight.operators.cleaning import drop_duplicate_rows
 from lendsight.operators.features import DAYS_PER_YEAR
 from lendsight.plans.lake import GOLD_TABLES, lake_for
 
@@ -124,7 +123,7 @@ def feature_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 def segment_default_rates_from_applications(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Default rate by segment straight from the distinct raw applications,
     without histories or filling."""
-    apps = drop_duplicate_rows(lake_for(spark, raw_dir).raw("application"))
+    apps = lake_for(spark, raw_dir).deduped("application")
     birth = F.nullif(F.col("DAYS_BIRTH"), F.lit(config.DAY_PLACEHOLDER))
     apps = apps.withColumn("AGE_YEARS", F.round(F.abs(birth) / DAYS_PER_YEAR, 0))
     return gold.segment_risk(gold.with_segments(apps))
