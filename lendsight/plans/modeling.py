@@ -55,8 +55,11 @@ class DefaultModelJob:
         return self._cache[name]
 
     def _write(self, df: DataFrame, name: str) -> DataFrame:
+        # ``rebalance`` lets adaptive execution size the files to the data, so
+        # the iterative fits that scan these tables run as many tasks as the
+        # data needs: one for a small sample, advisory-sized splits at scale.
         path = self.lake.path("model", name)
-        df.write.mode("overwrite").parquet(path)
+        df.hint("rebalance").write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     # -- data -------------------------------------------------------------
