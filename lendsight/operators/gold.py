@@ -51,6 +51,16 @@ FACT_FEATURES = (
 ) + MEASURES + SEGMENTS + FLAGS
 # Customer attributes the feature table takes from the customer dimension.
 DIMENSION_FEATURES = config.CUSTOMER_ATTRIBUTES[:11]
+# Feature-table columns computed row by row from the application itself. Sums
+# and means over histories can differ in the last bit with the order rows are
+# added in, so anything that must be bit-for-bit repeatable (a row hash) uses
+# only these.
+ROW_LEVEL_COLUMNS = (
+    "SK_ID_CURR", "NAME_CONTRACT_TYPE", *DIMENSION_FEATURES,
+    "AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE",
+    "AGE_YEARS", "EMPLOYMENT_YEARS", "CREDIT_INCOME_RATIO", "ANNUITY_INCOME_RATIO",
+    "EXT_SOURCE_2", "EXT_SOURCE_3", *SEGMENTS, "TARGET",
+)
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:

@@ -73,11 +73,19 @@ class DefaultModelJob:
         """Labelled feature rows with SPLIT 'test' or 'train' (exact stratified 80/20)."""
         def build():
             labelled = self.features().where(F.col(LABEL).isNotNull())
-            b = ranking.stratified_buckets(labelled, LABEL, [TEST_FRACTION], seed=SEED, bucket_col="__bucket")
+            b = ranking.stratified_buckets(labelled, LABEL, [TEST_FRACTION], seed=SEED, bucket_col="__bucket",
+                                           hash_columns=self._hash_columns(labelled))
             out = b.withColumn("SPLIT", F.when(F.col("__bucket") == 0, "test").otherwise("train")).drop("__bucket")
             return self._write(out, "split")
         return self._once("split", build)
 
+    @staticmethod
+    def _hash_columns(df: DataFrame) -> list[str]:
+        """Columns the seeded split hashes: those computed row by row, so the
+        same input rows hash the same however the history sums were ordered.
+        Two rows of one key still differ in them (their summaries are equal)."""
+        return [c for c in gold.ROW_LEVEL_COLUMNS if c in df.columns]
+
     def train(self) -> DataFrame:
         return self.split().where(F.col("SPLIT") == "train").drop("SPLIT")
 
@@ -149,7 +157,8 @@ class DefaultModelJob:
         def build():
             train = self.train()
             marked = self._write(
-                ranking.stratified_buckets(train, LABEL, [1 / 3, 2 / 3], seed=SEED, bucket_col="__fold"), "folds")
+                ranking.stratified_buckets(train, LABEL, [1 / 3, 2 / 3], seed=SEED, bucket_col="__fold",
+                                           hash_columns=self._hash_columns(train)), "folds")
             roles = self.roles()
 
             def fold(f):
