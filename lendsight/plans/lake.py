@@ -10,6 +10,7 @@ downstream starts from a compact Parquet scan.
 from __future__ import annotations
 
 import logging
+import math
 import os
 import uuid
 
@@ -24,6 +25,10 @@ from lendsight.sources.tables import read_raw
 
 log = logging.getLogger("lendsight")
 
+# Customer-grain rows per bucket file (the widest such table, the customer
+# table, is on the order of a kilobyte per row).
+ROWS_PER_BUCKET = 100_000
+
 
 class CreditRiskLake:
     def __init__(self, spark: SparkSession, raw_dir: str, work_dir: str | None = None, raw_reader=None,
@@ -45,11 +50,23 @@ class CreditRiskLake:
         # skew splitting, so for applications where one key holds a large share
         # of the rows, pass ``bucketed=False`` and let AQE split it instead.
         self.bucketed = bucketed
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.max_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._buckets: int | None = None
         self.database = f"lendsight_{uuid.uuid4().hex[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.work_dir}/catalog'")
 
     # -- storage ----------------------------------------------------------
+    @property
+    def buckets(self) -> int:
+        """One bucket per ``ROWS_PER_BUCKET`` distinct applications, at most the
+        session's shuffle partitions; fixed for the run so all customer-grain
+        tables share it."""
+        if self._buckets is None:
+            model = self.silver_models.get("application")
+            rows = model.fill.rows if model is not None else self.deduped("application").count()
+            self._buckets = max(1, min(self.max_buckets, math.ceil(rows / ROWS_PER_BUCKET)))
+        return self._buckets
+
     def path(self, layer: str, name: str) -> str:
         return f"{self.work_dir}/{layer}/{name}"
 
