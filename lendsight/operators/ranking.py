@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 BAND_ACCURACY = 100_000
 _BAND = 3.0 / BAND_ACCURACY
+# Columns sketched per pass in ``exact_medians``.
+SKETCH_BATCH = 16
 
 
 def row_hashes(df: DataFrame, seed: int, columns=None) -> tuple[Column, Column]:
@@ -125,12 +127,15 @@ def exact_medians(df: DataFrame, columns) -> dict[str, float | None]:
     # rest are ranked whole, which costs no sketch.
     large = [c for c in columns if n[c] > BAND_ACCURACY]
     lo, hi = {}, {}
-    if large:
-        probs = [max(0.5 - _BAND, 0.0), min(0.5 + _BAND, 1.0)]
+    probs = [max(0.5 - _BAND, 0.0), min(0.5 + _BAND, 1.0)]
+    # Sketches are built a batch of columns at a time, which bounds a task's
+    # sketch memory whatever the number of features.
+    for start in range(0, len(large), SKETCH_BATCH):
+        batch = large[start:start + SKETCH_BATCH]
         row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, BAND_ACCURACY).alias(f"q{i}")
-                       for i, c in enumerate(large)]).first()
-        lo = {c: row[f"q{i}"][0] for i, c in enumerate(large)}
-        hi = {c: row[f"q{i}"][1] for i, c in enumerate(large)}
+                       for i, c in enumerate(batch)]).first()
+        lo.update({c: row[f"q{i}"][0] for i, c in enumerate(batch)})
+        hi.update({c: row[f"q{i}"][1] for i, c in enumerate(batch)})
     long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v"))
                                          for c in columns])).alias("kv")).select("kv.*").where(F.col("v").isNotNull())
     lo_c = _lookup(lo, F.col("k"), "double")

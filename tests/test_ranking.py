@@ -11,6 +11,7 @@ def band_mode(request, monkeypatch):
         # Force the bracket path on small data.
         monkeypatch.setattr(ranking, "BAND_ACCURACY", 40)
         monkeypatch.setattr(ranking, "_BAND", 3.0 / 40)
+        monkeypatch.setattr(ranking, "SKETCH_BATCH", 1)
     return request.param
 
 
