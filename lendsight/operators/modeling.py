@@ -187,6 +187,12 @@ def score(model: Model, features: DataFrame, key: str = "SK_ID_CURR", label: str
     )
 
 
+def risk_level(predictions: DataFrame) -> DataFrame:
+    """RISK_LEVEL follows the predicted class: HIGH_RISK for 1, LOW_RISK for 0."""
+    return predictions.withColumn(
+        "RISK_LEVEL", F.when(F.col("PREDICTED_TARGET") == 1, "HIGH_RISK").otherwise("LOW_RISK"))
+
+
 def confusion_counts(scored: DataFrame) -> dict[str, int]:
     a, p = F.col("ACTUAL_TARGET"), F.col("PREDICTED_TARGET")
     row = scored.agg(

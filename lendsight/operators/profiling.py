@@ -41,6 +41,14 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def dedup_reconciliation(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows before and after removing repeats, and how many went."""
+    counts = row_counts(before).withColumnRenamed("row_count", "rows_before").join(
+        row_counts(after).withColumnRenamed("row_count", "rows_after"), "table_name")
+    return counts.select("table_name", "rows_before", "rows_after",
+                         (F.col("rows_before") - F.col("rows_after")).alias("duplicates_removed"))
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

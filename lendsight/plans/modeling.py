@@ -214,8 +214,7 @@ class DefaultModelJob:
         return FINAL_MODELS[max(range(3), key=lambda i: (aucs[i], -i))]
 
     def predictions(self) -> DataFrame:
-        scored = self.scored(self.selected())
-        return scored.withColumn("RISK_LEVEL", F.when(F.col("PREDICTED_TARGET") == 1, "HIGH_RISK").otherwise("LOW_RISK"))
+        return modeling.risk_level(self.scored(self.selected()))
 
     def importance_pairs(self) -> list[tuple[str, float]]:
         return modeling.importances(self.model(self.selected()), self.preprocessor().feature_names)

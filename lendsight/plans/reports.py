@@ -40,14 +40,8 @@ def _per_table(spark: SparkSession, raw_dir: str, build, distinct: bool = True)
 def dedup_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows before and after removing exact repeats, per raw table."""
     lake = lake_for(spark, raw_dir)
-    parts = [
-        lake.raw(t).agg(F.count(F.lit(1)).alias("rows_before")).select(F.lit(t).alias("table_name"), "rows_before")
-        .join(lake.deduped(t).agg(F.count(F.lit(1)).alias("rows_after")).withColumn("table_name", F.lit(t)),
-              "table_name")
-        for t in config.RAW_TABLES
-    ]
-    return profiling.union_all(parts).select(
-        "table_name", "rows_before", "rows_after", (F.col("rows_before") - F.col("rows_after")).alias("duplicates_removed"))
+    return profiling.dedup_reconciliation({t: lake.raw(t) for t in config.RAW_TABLES},
+                                          {t: lake.deduped(t) for t in config.RAW_TABLES})
 
 
 def null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
