@@ -114,3 +114,17 @@ def test_silver_plan_on_application_edge_rows(spark):
     assert got[100].NAME_CONTRACT_TYPE == "Cash loans" and got[100].CNT_FAM_MEMBERS == 2
     assert got[103].CREDIT_INCOME_RATIO is None
     assert got[100].CREDIT_INCOME_RATIO == pytest.approx(2.0)
+
+
+def test_second_fill_pass_fills_any_share_and_skips_keys(spark):
+    df = spark.createDataFrame([(None, None, "a"), (2, None, None), (3, 4.0, None)], "SK_ID_CURR long, x double, s string")
+    out, plan = cleaning.impute_remaining(df, keys=("SK_ID_CURR",))
+    assert plan.dropped == () and plan.fill_values == {"x": 4.0, "s": "a"}
+    rows = sorted(map(tuple, out.collect()), key=str)
+    assert rows == sorted([(None, 4.0, "a"), (2, 4.0, "a"), (3, 4.0, "a")], key=str)
+
+
+def test_sentinel_and_magnitude_steps_compose(spark):
+    df = spark.createDataFrame([(365243,), (-7,)], "DAYS_X int")
+    assert [r[0] for r in cleaning.null_sentinel(df, ["DAYS_X"]).collect()] == [None, -7]
+    assert [r[0] for r in cleaning.absolute_offsets(df, ["DAYS_X"]).collect()] == [365243, 7]
