@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import math
 import os
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,9 @@ class CreditRiskLake:
         # the bronze layer when the full refresh rebuilds silver from it.
         self._raw_reader = raw_reader
         self._tables: dict[tuple[str, str], DataFrame] = {}
+        # Jobs may ask for tables from several threads; a table is built once.
+        # Re-entrant, since building one table builds the tables it reads.
+        self._lock = threading.RLock()
         self.silver_models: dict[str, silver_plan.SilverModel] = {}
         # Objects later jobs attach to this run, such as the fitted model job.
         self.extras: dict[str, object] = {}
@@ -71,6 +75,10 @@ class CreditRiskLake:
         return f"{self.work_dir}/{layer}/{name}"
 
     def _materialize(self, layer: str, name: str, build, by_customer: bool = False) -> DataFrame:
+        with self._lock:
+            return self._materialize_locked(layer, name, build, by_customer)
+
+    def _materialize_locked(self, layer: str, name: str, build, by_customer: bool) -> DataFrame:
         key = (layer, name)
         if key not in self._tables:
             df = build()
@@ -106,6 +114,10 @@ class CreditRiskLake:
         return self.silver_models[table]
 
     def silver(self, table: str) -> DataFrame:
+        with self._lock:
+            return self._silver_locked(table)
+
+    def _silver_locked(self, table: str) -> DataFrame:
         if ("silver", table) not in self._tables:
             deduped = self.deduped(table)
             model = silver_plan.fit_silver(deduped, table)
@@ -234,6 +246,7 @@ GOLD_TABLES = (
 )
 
 _LAKES: dict[tuple[str, str], CreditRiskLake] = {}
+_LAKES_LOCK = threading.Lock()
 
 
 def _lake_key(spark: SparkSession, raw_dir: str) -> tuple[str, str]:
@@ -254,9 +267,10 @@ def lake_for(spark: SparkSession, raw_dir: str) -> CreditRiskLake:
     (call ``forget_lakes`` after it does).
     """
     key = _lake_key(spark, raw_dir)
-    lake = _LAKES.get(key)
-    if lake is None:
-        lake = _LAKES[key] = CreditRiskLake(spark, raw_dir)
+    with _LAKES_LOCK:
+        lake = _LAKES.get(key)
+        if lake is None:
+            lake = _LAKES[key] = CreditRiskLake(spark, raw_dir)
     return lake
 
 

@@ -223,9 +223,10 @@ class DefaultModelJob:
 def model_job(spark: SparkSession, raw_dir: str) -> DefaultModelJob:
     """The model job of this session's run over ``raw_dir``, fitted lazily once."""
     lake = lake_for(spark, raw_dir)
-    job = lake.extras.get("model_job")
-    if job is None:
-        job = lake.extras["model_job"] = DefaultModelJob(lake)
+    with lake._lock:
+        job = lake.extras.get("model_job")
+        if job is None:
+            job = lake.extras["model_job"] = DefaultModelJob(lake)
     return job
 
 
