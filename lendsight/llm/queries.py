@@ -5,11 +5,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm import exact_duplicates, mixing
+from lendsight.llm import exact_duplicates, mixing, packing, token_records
 from lendsight.llm.frames import read_table
+from lendsight.session import new_run_dir
+
+
+def _tokenizer() -> str:
+    """The tokenizer file, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def token_record_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token records and return each record as read back:
+    its place among all ids, its length and a checksum of its ids."""
+    target = new_run_dir(spark, "records")
+    token_records.write_token_records(read_table(spark, folder, "documents"), target, _tokenizer())
+    return token_records.read_token_records(spark, target, with_ids=False)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document: the training sequence and offset where it lies."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), _tokenizer())
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
