@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm import exact_duplicates, mixing, packing, token_records
+from lendsight.llm import exact_duplicates, mixing, packing, token_records, toxicity
 from lendsight.llm.frames import read_table
 from lendsight.session import new_run_dir
 
@@ -44,3 +44,11 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     marked = mixing.mark_copies(read_table(spark, folder, "documents"))
     return marked.select("doc_id", "source", "size", "source_size", "target",
                          (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its toxicity score, learned from the labelled documents that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.train_toxicity(docs, read_table(spark, folder, "labels"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", "predicted")
