@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm import exact_duplicates, mixing, packing, token_records, toxicity
+from lendsight.llm import exact_duplicates, mixing, packing, secrets, token_records, toxicity
 from lendsight.llm.frames import read_table
 from lendsight.session import new_run_dir
 
@@ -52,3 +52,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, read_table(spark, folder, "labels"))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", toxicity.held_out().alias("held_out"), "score", "predicted")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts, a digest and the places of the secrets in its text."""
+    docs = read_table(spark, folder, "documents")
+    return secrets.mark_secrets(docs, secrets.fit_string_models(docs)).select(
+        "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_random")
