@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm import exact_duplicates, mixing, packing, secrets, token_records, toxicity
+from lendsight.llm import exact_duplicates, mixing, packing, quality, secrets, token_records, toxicity
 from lendsight.llm.frames import read_table
 from lendsight.session import new_run_dir
 
@@ -59,3 +59,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     return secrets.mark_secrets(docs, secrets.fit_string_models(docs)).select(
         "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_random")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely its text is good, learned from heuristics that vote."""
+    docs = read_table(spark, folder, "documents")
+    return quality.score_quality(docs, quality.fit_quality(docs)).select("doc_id", "score", "kept")
