@@ -10,10 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm import exact_duplicates, mixing, packing, quality, secrets, token_records, toxicity
+from lendsight.llm import exact_duplicates, mixing, neighbours, packing, pseudonyms, quality, secrets, token_records, toxicity
 from lendsight.llm.frames import read_table
 from lendsight.session import new_run_dir
 
+# Whoever publishes the result passes a secret of their own to ``pseudonymize``.
+PSEUDONYM_KEY = "corpus"
+
 
 def _tokenizer() -> str:
     """The tokenizer file, in the folder that ``TOKENIZER_DIR`` names."""
@@ -65,3 +68,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how likely its text is good, learned from heuristics that vote."""
     docs = read_table(spark, folder, "documents")
     return quality.score_quality(docs, quality.fit_quality(docs)).select("doc_id", "score", "kept")
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with the personal data in their texts replaced by pseudonyms."""
+    return pseudonyms.pseudonymize(read_table(spark, folder, "documents"), PSEUDONYM_KEY)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one, searched among all."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
