@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm import exact_duplicates, mixing, neighbours, packing, pseudonyms, quality, secrets, token_records, toxicity
+from lendsight.llm import exact_duplicates, mixing, near_duplicates, neighbours, packing, pseudonyms, quality, secrets, token_records, toxicity
 from lendsight.llm.frames import read_table
 from lendsight.session import new_run_dir
 
@@ -78,3 +78,8 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 nearest vectors of every hundredth one, searched among all."""
     return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of shingles, its group of near duplicates and whether it is kept."""
+    return near_duplicates.mark_near_duplicates(read_table(spark, folder, "documents"))
