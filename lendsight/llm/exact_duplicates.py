@@ -71,7 +71,10 @@ def _with_groups(docs: DataFrame, names: list[str], max_filter_words: int) -> Da
         preference, F.struct((-F.length(text_or_empty())).alias("shortness"), F.col("doc_id").alias("id")))
     groups = candidates.groupBy(digest).agg(
         F.min(preference).getField("id").alias(keep_id), F.count(F.lit(1)).alias(group_size))
-    grouped = candidates.join(groups, digest).select(
+    # With the second key both sides are shuffled for the join alone, and Spark
+    # can split a group that holds much of the corpus.
+    groups = groups.withColumn(key, F.xxhash64(digest))
+    grouped = candidates.join(groups, [digest, key]).select(
         *docs.columns, digest, keep_id, group_size, F.col("doc_id").eqNullSafe(F.col(keep_id)).alias(kept))
     return unique.unionByName(grouped)
 

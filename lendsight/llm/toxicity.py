@@ -75,7 +75,7 @@ def fit_factorization_machine(documents: list[np.ndarray], labels: np.ndarray, s
     rng = np.random.default_rng(seed)
     weights = np.zeros(BUCKETS, "f4")
     factors = np.zeros((BUCKETS, FACTORS), "f4")
-    share = (labels.sum() + 0.5) / (len(labels) + 1)
+    share = (labels.sum() + 0.5) / (len(labels) + 2)
     held, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for terms, label in zip(documents, labels):
         held[terms] += 1
