@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import argparse
 
-from lendsight.plans import jobs, modeling, refresh, reports
+from lendsight.plans import jobs, modeling, performance, refresh, reports
 from lendsight.session import build_session
 
-JOB_MODULES = (jobs, reports, refresh, modeling)
+JOB_MODULES = (jobs, reports, refresh, modeling, performance)
 
 
 def find_job(name: str):
@@ -29,7 +29,7 @@ def find_job(name: str):
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="lendsight", description="Run one lendsight job.")
     parser.add_argument("job")
-    parser.add_argument("raw_dir", help="folder holding one Parquet dataset per raw extract")
+    parser.add_argument("raw_dir", help="folder holding one Parquet or CSV dataset per raw extract")
     parser.add_argument("--out", help="write the result here, replacing what is there")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--show", type=int, default=20)

@@ -65,48 +65,46 @@ def stratified_buckets(
     hashed = df.withColumns({"__h1": h1, "__h2": h2})
     counts = {r[label]: r["n"] for r in hashed.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     cuts = [allocate(counts, b) for b in boundaries]
-    small = {c for c, n in counts.items() if n <= BAND_ACCURACY}
-    large = [c for c in counts if c not in small]
-    probs = []
-    for b in boundaries:
-        probs += [max(b - _BAND, 0.0), min(b + _BAND, 1.0)]
-    lo_hi = {}
-    if large:
-        rows = (hashed.where(F.col(label).isin(large)).groupBy(label)
-                .agg(F.percentile_approx("__h1", probs, BAND_ACCURACY).alias("q")).collect())
-        lo_hi = {r[label]: r["q"] for r in rows}
-    # Band j of a large class: lo_j <= h1 <= hi_j. Small classes are ranked whole.
+    # A class's bracket spans the sketch's error and two rows at least.
+    sketches = []
+    for i, (c, n) in enumerate(counts.items()):
+        width = max(_BAND, 2.0 / n)
+        probs = [p for b in boundaries for p in (max(b - width, 0.0), min(b + width, 1.0))]
+        of_class = F.when(F.col(label).eqNullSafe(F.lit(c)), F.col("__h1"))
+        sketches.append(F.percentile_approx(of_class, probs, BAND_ACCURACY).alias(f"q{i}"))
+    lo_hi = dict(zip(counts, hashed.agg(*sketches).first())) if counts else {}
+    # Band j of a class: lo_j <= h1 <= hi_j.
     band_expr = F.lit(-1)
     out_bucket = F.lit(0)
     for j in range(len(boundaries)):
-        lo = _lookup({c: lo_hi[c][2 * j] for c in large}, F.col(label), "bigint")
-        hi = _lookup({c: lo_hi[c][2 * j + 1] for c in large}, F.col(label), "bigint")
+        lo = _lookup({c: lo_hi[c][2 * j] for c in counts}, F.col(label), "bigint")
+        hi = _lookup({c: lo_hi[c][2 * j + 1] for c in counts}, F.col(label), "bigint")
         band_expr = F.when((F.col("__h1") >= lo) & (F.col("__h1") <= hi), F.lit(j)).otherwise(band_expr)
         out_bucket = out_bucket + F.when(F.col("__h1") > hi, 1).otherwise(0)
-    is_small = F.col(label).isin(list(small)) if small else F.lit(False)
-    hashed = hashed.withColumn("__band", F.when(is_small, F.lit(-2)).otherwise(band_expr))
+    hashed = hashed.withColumn("__band", band_expr)
     # Rows below each band, per class and band, from one aggregate.
     below = {}
-    if large:
-        aggs = []
+    aggs = []
+    for j in range(len(boundaries)):
+        lo = _lookup({c: lo_hi[c][2 * j] for c in counts}, F.col(label), "bigint")
+        aggs.append(F.count_if(F.col("__h1") < lo).alias(f"b{j}"))
+    for r in hashed.groupBy(label).agg(*aggs).collect():
         for j in range(len(boundaries)):
-            lo = _lookup({c: lo_hi[c][2 * j] for c in large}, F.col(label), "bigint")
-            aggs.append(F.count_if(F.col("__h1") < lo).alias(f"b{j}"))
-        for r in hashed.where(F.col(label).isin(large)).groupBy(label).agg(*aggs).collect():
-            for j in range(len(boundaries)):
-                below[(r[label], j)] = r[f"b{j}"]
+            below[(r[label], j)] = r[f"b{j}"]
     outside = hashed.where(F.col("__band") == -1).withColumn(bucket_col, out_bucket)
     ranked = hashed.where(F.col("__band") != -1).withColumn(
         "__rank", F.row_number().over(Window.partitionBy(label, "__band").orderBy("__h1", "__h2")))
-    small_bucket = F.lit(0)
-    for j, cut in enumerate(cuts):
-        small_bucket = small_bucket + F.when(F.col("__rank") > _lookup(cut, F.col(label), "bigint"), 1).otherwise(0)
-    band_bucket = F.lit(None).cast("int")
-    for j, cut in enumerate(cuts):
-        rank = F.col("__rank") + _lookup({c: below.get((c, j), 0) for c in large}, F.col(label), "bigint")
-        past = F.when(rank > _lookup(cut, F.col(label), "bigint"), 1).otherwise(0)
-        band_bucket = F.when(F.col("__band") == j, F.lit(j) + past).otherwise(band_bucket)
-    ranked = ranked.withColumn(bucket_col, F.when(F.col("__band") == -2, small_bucket).otherwise(band_bucket))
+    # A row's rank in its class: the rows below its bracket and its place in it.
+    # Brackets of small classes may overlap, so every cut is compared.
+    rank = F.lit(None).cast("bigint")
+    for j in range(len(boundaries)):
+        before = _lookup({c: below.get((c, j), 0) for c in counts}, F.col(label), "bigint")
+        rank = F.when(F.col("__band") == j, F.col("__rank") + before).otherwise(rank)
+    ranked = ranked.withColumn("__rank", rank)
+    band_bucket = F.lit(0)
+    for cut in cuts:
+        band_bucket = band_bucket + F.when(F.col("__rank") > _lookup(cut, F.col(label), "bigint"), 1).otherwise(0)
+    ranked = ranked.withColumn(bucket_col, band_bucket)
     cols = df.columns + [bucket_col]
     return outside.select(*cols).unionByName(ranked.select(*cols)).withColumn(bucket_col, F.col(bucket_col).cast("int"))
 
@@ -123,15 +121,13 @@ def exact_medians(df: DataFrame, columns) -> dict[str, float | None]:
         return {}
     counted = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)]).first()
     n = {c: counted[f"n{i}"] for i, c in enumerate(columns)}
-    # Only columns with more values than the bracket would hold need one; the
-    # rest are ranked whole, which costs no sketch.
-    large = [c for c in columns if n[c] > BAND_ACCURACY]
+    known = [c for c in columns if n[c]]
     lo, hi = {}, {}
     probs = [max(0.5 - _BAND, 0.0), min(0.5 + _BAND, 1.0)]
     # Sketches are built a batch of columns at a time, which bounds a task's
     # sketch memory whatever the number of features.
-    for start in range(0, len(large), SKETCH_BATCH):
-        batch = large[start:start + SKETCH_BATCH]
+    for start in range(0, len(known), SKETCH_BATCH):
+        batch = known[start:start + SKETCH_BATCH]
         row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, BAND_ACCURACY).alias(f"q{i}")
                        for i, c in enumerate(batch)]).first()
         lo.update({c: row[f"q{i}"][0] for i, c in enumerate(batch)})
@@ -142,7 +138,7 @@ def exact_medians(df: DataFrame, columns) -> dict[str, float | None]:
     hi_c = _lookup(hi, F.col("k"), "double")
     in_band = (lo_c.isNull() | (F.col("v") >= lo_c)) & (hi_c.isNull() | (F.col("v") <= hi_c))
     below_map = {}
-    if large:
+    if known:
         below = long.where(lo_c.isNotNull() & (F.col("v") < lo_c)).groupBy("k").agg(F.count(F.lit(1)).alias("below"))
         below_map = {r["k"]: r["below"] for r in below.collect()}
     counts = long.where(in_band).groupBy("k", "v").agg(F.count(F.lit(1)).alias("m"))

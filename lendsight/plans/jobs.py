@@ -131,17 +131,17 @@ def ml_features(spark: SparkSession, raw_dir: str) -> DataFrame:
 def application_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One-row portfolio summary: applications, defaults, default rate, total and
     average credit, average income."""
-    return gold.application_metrics(lake_for(spark, raw_dir).fact())
+    return lake_for(spark, raw_dir).gold_table("application_metrics")
 
 
 def segment_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Default rate, counts and averages per income, age and exposure segment."""
-    return gold.segment_risk(lake_for(spark, raw_dir).fact())
+    return lake_for(spark, raw_dir).gold_table("segment_risk")
 
 
 def contract_type_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Default rate, counts and average credit per contract type."""
-    return gold.contract_type_risk(lake_for(spark, raw_dir).fact())
+    return lake_for(spark, raw_dir).gold_table("contract_type_risk")
 
 
 def target_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:

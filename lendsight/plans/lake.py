@@ -16,6 +16,7 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendsight import config
 from lendsight.operators import checks, cleaning, gold, history
@@ -54,7 +55,6 @@ class CreditRiskLake:
         # skew splitting, so for applications where one key holds a large share
         # of the rows, pass ``bucketed=False`` and let AQE split it instead.
         self.bucketed = bucketed
-        self.max_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._buckets: int | None = None
         self.database = f"lendsight_{uuid.uuid4().hex[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.work_dir}/catalog'")
@@ -62,13 +62,12 @@ class CreditRiskLake:
     # -- storage ----------------------------------------------------------
     @property
     def buckets(self) -> int:
-        """One bucket per ``ROWS_PER_BUCKET`` distinct applications, at most the
-        session's shuffle partitions; fixed for the run so all customer-grain
-        tables share it."""
+        """One bucket per ``ROWS_PER_BUCKET`` distinct applications; fixed for the
+        run so all customer-grain tables share it."""
         if self._buckets is None:
             model = self.silver_models.get("application")
             rows = model.fill.rows if model is not None else self.deduped("application").count()
-            self._buckets = max(1, min(self.max_buckets, math.ceil(rows / ROWS_PER_BUCKET)))
+            self._buckets = max(1, math.ceil(rows / ROWS_PER_BUCKET))
         return self._buckets
 
     def path(self, layer: str, name: str) -> str:
@@ -184,10 +183,10 @@ class CreditRiskLake:
             if grain.CUSTOMER_ROWS != grain.APPLICATION_ROWS:
                 raise RuntimeError(f"the integration added or lost rows: {grain.asDict()}")
             if grain.STATUS != "PASS":
-                repeated = (df.groupBy("SK_ID_CURR").count().where("count > 1")
-                            .orderBy("SK_ID_CURR").limit(10).collect())
-                log.warning("customer_credit_risk: %d keys repeat (first: %s)", grain.DUPLICATE_KEYS,
-                            [r.SK_ID_CURR for r in repeated])
+                self._materialize("silver", "repeated_application_keys", lambda: (
+                    df.groupBy("SK_ID_CURR").agg(F.count(F.lit(1)).alias("ROW_COUNT")).where("ROW_COUNT > 1")))
+                log.warning("customer_credit_risk: %d keys repeat; %s lists them all", grain.DUPLICATE_KEYS,
+                            self.path("silver", "repeated_application_keys"))
         return df
 
     # -- gold -------------------------------------------------------------
@@ -220,15 +219,18 @@ class CreditRiskLake:
             "gold", "ml_features", lambda: gold.ml_features(self.fact(), self.dim_customer()), by_customer=True
         )
 
+    def _mart(self, name: str, build) -> DataFrame:
+        return self._materialize("gold", name, lambda: build(self.fact()))
+
     def gold_table(self, name: str) -> DataFrame:
         builders = {
             "dim_customer": self.dim_customer,
             "dim_contract_type": self.dim_contract_type,
             "dim_customer_segment": self.dim_customer_segment,
             "fact_credit_risk": self.fact,
-            "application_metrics": lambda: gold.application_metrics(self.fact()),
-            "segment_risk": lambda: gold.segment_risk(self.fact()),
-            "contract_type_risk": lambda: gold.contract_type_risk(self.fact()),
+            "application_metrics": lambda: self._mart(name, gold.application_metrics),
+            "segment_risk": lambda: self._mart(name, gold.segment_risk),
+            "contract_type_risk": lambda: self._mart(name, gold.contract_type_risk),
             "ml_features": self.ml_features,
         }
         return builders[name]()

@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +40,7 @@ MIN_INSTANCES_PER_CHILD = {2: 1, 10: 5, 20: 10}
 # the coefficient precision a looser L-BFGS tolerance gives up; the base and
 # refitted models keep the tight default.
 CV_TOLERANCE = 1e-6
+ROWS_PER_FOREST_PARTITION = 50_000
 # Grid points fitted at once; each fit is itself distributed.
 PARALLEL_FITS = 8
 
@@ -118,6 +120,14 @@ class DefaultModelJob:
         data = vectors if balanced else vectors.withColumn(modeling.WEIGHT, F.lit(1.0))
         return modeling.decision_tree(depth, MIN_INSTANCES_PER_CHILD[min_split], SEED, LABEL).fit(data)
 
+    @staticmethod
+    def _fixed_layout(vectors: DataFrame) -> DataFrame:
+        """The rows in partitions and an order that depend on the rows alone. The
+        forest draws its samples partition by partition, so the same rows then
+        give the same forest whatever the session's settings."""
+        parts = max(1, -(-vectors.count() // ROWS_PER_FOREST_PARTITION))
+        return vectors.repartition(parts, KEY).sortWithinPartitions(KEY, LABEL, vector_to_array(modeling.FEATURES))
+
     def base_model(self, name: str):
         def build():
             vec = self.train_vectors()
@@ -125,7 +135,7 @@ class DefaultModelJob:
                 return self._fit_logistic(vec, 1.0, True, self.weights())
             if name == "Decision Tree":
                 return self._fit_tree(vec, 8, 2, True)
-            return modeling.random_forest(100, 10, SEED, LABEL).fit(vec)
+            return modeling.random_forest(100, 10, SEED, LABEL).fit(self._fixed_layout(vec))
         return self._once(f"model:{name}", build)
 
     def scored(self, name: str) -> DataFrame:
@@ -355,15 +365,24 @@ def model_selection(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.createDataFrame([(name, auc * 100.0 if auc is not None else None)], "MODEL string, ROC_AUC double")
 
 
-def credit_risk_predictions(spark: SparkSession, raw_dir: str) -> DataFrame:
+def _published(spark: SparkSession, raw_dir: str, root: str | None, table: str, build) -> DataFrame:
+    """Replace a gold table with the model job's result, once for each job and root."""
+    job = model_job(spark, raw_dir)
+    root = root or default_lakehouse(spark, raw_dir)
+    return job._once(f"published:{root}:{table}", lambda: sinks.replace_table(build(job), root, "gold", table))
+
+
+def credit_risk_predictions(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Test applications scored by the selected model, with predicted class and risk
-    level."""
-    return model_job(spark, raw_dir).predictions()
+    level, written to the gold layer's predictions table."""
+    return _published(spark, raw_dir, root, "credit_risk_predictions", lambda job: job.predictions())
 
 
-def feature_importance(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The 20 encoded features that matter most to the selected model."""
-    return modeling.top_features(spark, model_job(spark, raw_dir).importance_pairs(), 20)
+def feature_importance(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """The 20 encoded features that matter most to the selected model, written to the
+    gold layer's importance table."""
+    return _published(spark, raw_dir, root, "credit_risk_feature_importance",
+                      lambda job: modeling.top_features(spark, job.importance_pairs(), 20))
 
 
 def prediction_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -380,9 +399,8 @@ def prediction_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 def publish_model_outputs(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Replace the predictions and feature-importance tables, then count them
     back from storage."""
-    root = root or default_lakehouse(spark)
-    preds = sinks.replace_table(credit_risk_predictions(spark, raw_dir), root, "gold", "credit_risk_predictions")
-    imp = sinks.replace_table(feature_importance(spark, raw_dir), root, "gold", "credit_risk_feature_importance")
+    preds = credit_risk_predictions(spark, raw_dir, root)
+    imp = feature_importance(spark, raw_dir, root)
     return spark.createDataFrame(
         [("CREDIT_RISK_PREDICTIONS", preds.count()), ("CREDIT_RISK_FEATURE_IMPORTANCE", imp.count())],
         "TABLE_NAME string, ROW_COUNT bigint")
@@ -433,3 +451,31 @@ def predicted_risk_by_segment(spark: SparkSession, raw_dir: str) -> DataFrame:
     return grouped.select("SEGMENT_TYPE", "SEGMENT", "SCORED_COUNT", "AVG_PREDICTED_PROBABILITY",
                           percent("__high", "SCORED_COUNT").alias("HIGH_RISK_PERCENT"),
                           percent("__defaults", "SCORED_COUNT").alias("ACTUAL_DEFAULT_RATE_PERCENT"))
+
+
+def calibration(predictions: DataFrame) -> DataFrame:
+    """Mean predicted probability and observed default rate per probability decile.
+
+    A row's decile follows from the share of rows with a strictly lower
+    probability, so equal ones share a decile. Rows below are counted through
+    slices of the probability range; no task ranks all rows.
+    """
+    values = predictions.groupBy("DEFAULT_PROBABILITY").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("ACTUAL_TARGET") == 1).alias("defaults"))
+    values = values.withColumn("slice", F.floor(F.col("DEFAULT_PROBABILITY") * 10_000))
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = values.groupBy("slice").agg(F.sum("n").alias("in_slice"))  # at most 10,001 rows
+    slices = slices.select("slice", F.coalesce(F.sum("in_slice").over(before), F.lit(0)).alias("before"),
+                           F.sum("in_slice").over(Window.partitionBy()).alias("total"))
+    within = Window.partitionBy("slice").orderBy("DEFAULT_PROBABILITY").rowsBetween(Window.unboundedPreceding, -1)
+    lower = F.col("before") + F.coalesce(F.sum("n").over(within), F.lit(0))
+    decile = (F.expr("lower * 10 DIV total") + 1).cast("int")
+    return (values.join(slices, "slice").withColumn("lower", lower).groupBy(decile.alias("DECILE"))
+            .agg(F.sum("n").alias("APPLICATION_COUNT"),
+                 (F.sum(F.col("DEFAULT_PROBABILITY") * F.col("n")) / F.sum("n")).alias("AVG_PREDICTED_PROBABILITY"),
+                 F.sum("defaults").alias("DEFAULT_COUNT"), (F.sum("defaults") / F.sum("n")).alias("OBSERVED_DEFAULT_RATE")))
+
+
+def model_calibration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whether the selected model's probabilities can be read as default rates, by decile."""
+    return calibration(model_job(spark, raw_dir).predictions())

@@ -8,6 +8,8 @@ same tables and counts and never keeps rows from an earlier run.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,18 @@ SUMMARY_TABLES = (
 )
 
 
-def default_lakehouse(spark: SparkSession) -> str:
-    """Where the layers live unless the caller names a root."""
-    return f"{shared_work_dir(spark)}/lendsight-lakehouse"
+# Written by the model job and kept by a refresh.
+MODEL_TABLES = ("credit_risk_predictions", "credit_risk_feature_importance")
+
+
+def _dataset(raw_dir: str) -> str:
+    """A folder name that differs between raw folders."""
+    return hashlib.sha256(raw_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def default_lakehouse(spark: SparkSession, raw_dir: str) -> str:
+    """Where the layers of a dataset live unless the caller names a root."""
+    return f"{shared_work_dir(spark)}/lendsight-lakehouse/{_dataset(raw_dir)}"
 
 
 def _count(spark: SparkSession, path: str) -> int:
@@ -50,14 +61,14 @@ def ingest_bronze(spark: SparkSession, raw_dir: str, root: str) -> list[tuple[st
 
 def bronze_ingest(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Load the seven raw extracts into the bronze layer and report row counts."""
-    root = root or default_lakehouse(spark)
+    root = root or default_lakehouse(spark, raw_dir)
     sinks.manage_layer(spark, root, "bronze")
     counts = ingest_bronze(spark, raw_dir, root)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def _fail_on(report: DataFrame, what: str, status_col: str = "status") -> None:
-    failed = report.where(F.col(status_col) != "PASS").limit(5).collect()
+    failed = report.where(F.col(status_col) != "PASS").collect()  # one row per check
     if failed:
         raise RuntimeError(f"{what} failed: {[r.asDict() for r in failed]}")
 
@@ -71,7 +82,7 @@ def full_refresh(spark: SparkSession, raw_dir: str, root: str | None = None, obs
     grain check but does not stop the build, since the gold tables are defined
     for repeated keys too.
     """
-    root = root or default_lakehouse(spark)
+    root = root or default_lakehouse(spark, raw_dir)
     for layer in LAYERS:
         sinks.manage_layer(spark, root, layer, obsolete)
     counts = [("bronze", t, n) for t, n in ingest_bronze(spark, raw_dir, root)]
@@ -91,9 +102,7 @@ def full_refresh(spark: SparkSession, raw_dir: str, root: str | None = None, obs
     _fail_on(key_report, "summary key check")
     lake.customer_credit_risk()
     for name in GOLD_TABLES:
-        df = lake.gold_table(name)
-        if name in ("application_metrics", "segment_risk", "contract_type_risk"):
-            df.write.mode("overwrite").parquet(lake.path("gold", name))
+        lake.gold_table(name)
 
     silver_names = list(config.RAW_TABLES) + list(SUMMARY_TABLES) + ["customer_credit_risk"]
     for layer, names in (("silver", silver_names), ("gold", GOLD_TABLES)):
@@ -102,7 +111,7 @@ def full_refresh(spark: SparkSession, raw_dir: str, root: str | None = None, obs
             spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
             spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
             counts.append((layer, name, _count(spark, path)))
-    expected = {(layer, n) for layer, n, _ in counts}
+    expected = {(layer, n) for layer, n, _ in counts} | {("gold", n) for n in MODEL_TABLES}
     for layer in LAYERS:
         for r in spark.sql(f"SHOW TABLES IN {layer}").collect():
             if not r.isTemporary and (layer, r.tableName) not in expected:
@@ -118,7 +127,7 @@ def customer_table_export(
 ) -> DataFrame:
     """Overwrite an external destination with the integrated customer table and
     return the destination's contents read back."""
-    destination = destination or f"{shared_work_dir(spark)}/lendsight-exports/customer_credit_risk"
+    destination = destination or f"{shared_work_dir(spark)}/lendsight-exports/{_dataset(raw_dir)}/customer_credit_risk"
     sinks.export_table(lake_for(spark, raw_dir).customer_credit_risk(), destination, fmt, options)
     return sinks.read_export(spark, destination, fmt, options)
 

@@ -14,6 +14,7 @@ from lendsight import config
 from lendsight.operators import checks, gold, profiling
 from lendsight.operators.features import DAYS_PER_YEAR
 from lendsight.plans.lake import GOLD_TABLES, lake_for
+from lendsight.sources.tables import raw_path
 
 HISTORY_IDS = {
     "bureau": "SK_ID_CURR",
@@ -95,8 +96,7 @@ def history_cardinality(spark: SparkSession, raw_dir: str) -> DataFrame:
 def schema_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every column of every raw table with position, type, naming family and a date-
     like flag."""
-    lake = lake_for(spark, raw_dir)
-    return profiling.schema_report(spark, {t: lake.raw(t) for t in config.RAW_TABLES})
+    return profiling.schema_report(spark, {t: spark.read.parquet(raw_path(raw_dir, t)) for t in config.RAW_TABLES})
 
 
 def table_overview(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lendsight import config
 
@@ -12,12 +14,30 @@ def raw_path(raw_dir: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    """Read one raw extract from Parquet with its declared schema.
+    """Read one raw extract, from ``<table>.parquet`` or else ``<table>.csv``.
 
-    Declaring the schema avoids a footer-inference pass and makes a type drift in
-    the extract fail loudly at read time instead of silently changing results.
+    An extract whose columns aren't those declared for it is refused: reading it
+    by the declared names would turn a renamed column into NULLs.
     """
-    return spark.read.schema(config.RAW_SCHEMAS[table]).parquet(raw_path(raw_dir, table))
+    try:
+        stored = spark.read.parquet(raw_path(raw_dir, table))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return ingest_csv(spark, f"{raw_dir.rstrip('/')}/{table}.csv", table)
+    check_columns(stored.schema, table)
+    return stored.select(*config.RAW_SCHEMAS[table].names)
+
+
+def check_columns(stored: StructType, table: str) -> None:
+    """Raise ValueError that names every missing, unknown and retyped column."""
+    declared = {field.name: field.dataType.simpleString() for field in config.RAW_SCHEMAS[table]}
+    found = {field.name: field.dataType.simpleString() for field in stored}
+    faults = [f"{name} is missing" for name in declared if name not in found]
+    faults += [f"{name} is not declared" for name in found if name not in declared]
+    faults += [f"{name} is {found[name]}, not {kind}" for name, kind in declared.items() if found.get(name, kind) != kind]
+    if faults:
+        raise ValueError(f"{table}: {'; '.join(faults)}")
 
 
 def read_raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -27,14 +47,15 @@ def read_raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 def ingest_csv(spark: SparkSession, path: str, table: str | None = None, schema=None) -> DataFrame:
     """Load a CSV extract with a header row.
 
-    With a table name (or explicit schema) the declared types are enforced;
+    With a table name (or explicit schema) the declared types are enforced and
+    the header has to name the declared columns in their order;
     otherwise Spark infers them, which costs an extra pass over the file.
     """
     reader = spark.read.option("header", True).option("mode", "FAILFAST")
     if schema is None and table is not None:
         schema = config.RAW_SCHEMAS[table]
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("enforceSchema", False)
     else:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)

@@ -62,3 +62,10 @@ def test_exact_medians(spark, band_mode):
 def test_even_count_median_is_mean_of_middle_pair(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "a double")
     assert ranking.exact_medians(df, ["a"]) == {"a": 2.5}
+
+
+def test_folds_of_a_tiny_class_are_even(spark):
+    df = spark.createDataFrame([(i, int(i < 7), float(i)) for i in range(300)], "k long, y int, x double")
+    out = ranking.stratified_buckets(df, "y", [1 / 3, 2 / 3], seed=42)
+    sizes = sorted(r["count"] for r in out.where("y = 1").groupBy("bucket").count().collect())
+    assert sizes == [2, 2, 3]

@@ -4,7 +4,7 @@ import pytest
 
 from compare import diff_frames
 from lendsight import config
-from lendsight.sources import export_table, ingest_csv, manage_layer, read_export, replace_table, scan_table
+from lendsight.sources import export_table, ingest_csv, manage_layer, read_export, read_raw, replace_table, scan_table
 
 
 def test_csv_ingest_enforces_the_declared_schema(spark, scratch):
@@ -49,3 +49,24 @@ def test_export_round_trip_is_exact(spark, scratch):
     back = read_export(spark, dest, "parquet")
     assert back.schema == df.schema
     assert diff_frames(back.toPandas(), df.toPandas()) == []
+
+
+def test_csv_with_swapped_columns_is_refused(spark, scratch):
+    # Made-up rows whose header names two columns in the wrong order.
+    path = os.path.join(scratch, "swapped.csv")
+    with open(path, "w") as f:
+        f.write("MONTHS_BALANCE,SK_ID_BUREAU,STATUS\n0,5001709,C\n")
+    with pytest.raises(Exception, match="header"):
+        ingest_csv(spark, path, "bureau_balance").collect()
+
+
+def test_extracts_are_read_from_parquet_or_csv_and_changed_columns_are_named(spark, scratch):
+    rows = spark.createDataFrame([(1, 0, "C"), (1, -1, None)], config.RAW_SCHEMAS["bureau_balance"])
+    rows.write.option("header", True).csv(f"{scratch}/a/bureau_balance.csv")
+    rows.write.parquet(f"{scratch}/b/bureau_balance.parquet")
+    assert sorted(read_raw(spark, f"{scratch}/a", "bureau_balance").collect(), key=str) == sorted(
+        read_raw(spark, f"{scratch}/b", "bureau_balance").collect(), key=str)
+    changed = rows.withColumnRenamed("STATUS", "STATE").withColumn("MONTHS_BALANCE", rows.MONTHS_BALANCE.cast("string"))
+    changed.write.parquet(f"{scratch}/c/bureau_balance.parquet")
+    with pytest.raises(ValueError, match="STATUS is missing; STATE is not declared; MONTHS_BALANCE is string, not int"):
+        read_raw(spark, f"{scratch}/c", "bureau_balance")
