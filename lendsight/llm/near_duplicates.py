@@ -28,7 +28,7 @@ SHINGLE = 5
 SIMILARITY = 75  # percent
 BANDS, BAND_BINS = 51, 5
 BINS = BANDS * BAND_BINS
-# Sketches of linked sets agree in fewer bins than this once in some ten thousand links.
+# Sketches of linked sets agree in fewer bins than this less than once in ten thousand links.
 LEAST_AGREEING = 0.64
 # Members of a bucket that are compared with as many others in one go.
 BLOCK = 512
@@ -154,8 +154,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [elements.view("i8") for elements in shingle_sets(batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64())), batch.column(2)],
-                                         ["doc_id", "shingles", "signature"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64())), batch.column(2), batch.column(3)],
+                                         ["doc_id", "shingles", "signature", "bands"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -188,6 +188,7 @@ def _compare_block(block: pd.DataFrame) -> pd.DataFrame:
     links = []
     if len(asking) and len(others):
         signatures = np.frombuffer(b"".join(others["signature"]), "u1").reshape(len(others), BINS)
+        buckets = np.stack(others["bands"])
         sizes = others["shingles"].map(len).to_numpy()
         ids, sets = others["doc_id"].to_numpy(), others["shingles"].to_numpy()
         joined = {c: c for c in block["component"]}
@@ -198,13 +199,14 @@ def _compare_block(block: pd.DataFrame) -> pd.DataFrame:
             return c
 
         components = others["component"].to_numpy()
-        for doc_id, component, own, mine, band in zip(*(asking[c] for c in ("doc_id", "component", "shingles", "signature", "band"))):
+        columns = ("doc_id", "component", "shingles", "signature", "bands", "band")
+        for doc_id, component, own, mine, bands, band in zip(*(asking[c] for c in columns)):
             agree = signatures == np.frombuffer(mine, "u1")
             near = (agree.mean(1) >= LEAST_AGREEING) & (components != component)
             near &= np.minimum(sizes, len(own)) * 100 >= SIMILARITY * np.maximum(sizes, len(own))
             for i in np.flatnonzero(near):
                 # A pair that shares several buckets is compared in the first.
-                if agree[i].reshape(BANDS, BAND_BINS).all(1)[:band].any() or root(components[i]) == root(component):
+                if (buckets[i, :band] == bands[:band]).any() or root(components[i]) == root(component):
                     continue
                 shared = len(np.intersect1d(own, sets[i], assume_unique=True))
                 if 100 * shared >= SIMILARITY * (len(own) + sizes[i] - shared):
@@ -229,9 +231,9 @@ def find_components(docs: DataFrame) -> DataFrame:
               .where("n > 1"))
     members = stored(members.join(pivots, ["band", "bucket"]), "buckets")
 
-    signed = heads.select("doc_id", "signature").join(members.select("doc_id").distinct(), "doc_id")
+    signed = heads.select("doc_id", "signature", "bands").join(members.select("doc_id").distinct(), "doc_id")
     sets = stored(texts.join(signed, "doc_id").mapInArrow(
-        _full_sets, "doc_id long, shingles array<long>, signature binary"), "shingles")
+        _full_sets, "doc_id long, shingles array<long>, signature binary, bands array<long>"), "shingles")
 
     pairs = members.where("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))

@@ -2,6 +2,8 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
+import pandas as pd
 from corpus_rows import clashing, documents
 from lendsight.llm import exact_duplicates, near_duplicates
 
@@ -75,6 +77,19 @@ def test_groups_in_which_few_members_are_alike_come_out_whole(spark, monkeypatch
     assert {r.component_id for r in got} == {0}
 
 
+def test_a_pair_is_compared_in_the_first_bucket_that_it_shares():
+    # Both sketches look alike in every band, but only bands 7 and 9 led to common buckets.
+    apart, shared = np.arange(near_duplicates.BANDS), [7, 9]
+    bands = [apart, np.where(np.isin(apart, shared), apart, -1 - apart)]
+    found = []
+    for band in shared:
+        block = pd.DataFrame({
+            "doc_id": [1, 2], "component": [1, 2], "asks": [True, False], "band": band, "bands": bands,
+            "shingles": [np.arange(100), np.arange(5, 105)], "signature": bytes(near_duplicates.BINS)})
+        found.append(near_duplicates._compare_block(block).values.tolist())
+    assert found == [[[1, 2]], []]
+
+
 def test_connected_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(5, 5)]
     got = near_duplicates.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
