@@ -48,10 +48,13 @@ def repeated_bits(keys: DataFrame, key: str, words: int) -> DataFrame:
     return twice.groupBy("word").agg(F.bit_or(_bit(F.col("bit"))).alias("bits"))
 
 
-def _with_groups(docs: DataFrame, names: list[str], max_filter_words: int) -> DataFrame:
-    """``docs`` with digest, id that stays, group size and decision under the given new names."""
+def _with_groups(docs: DataFrame, names: list[str], max_filter_words: int, one_each: bool = False) -> DataFrame:
+    """``docs`` with digest, id that stays, group size and decision under the given new names.
+
+    ``one_each`` leaves a single row of each group.
+    """
     digest, keep_id, group_size, kept = names
-    key, word, bits, preference = fresh(docs, "key", "word", "bits", "preference")
+    key, word, bits, preference, best = fresh(docs, "key", "word", "bits", "preference", "best")
     words = 1 << math.ceil(math.log2(max(docs.count() / ROWS_PER_WORD, 64)))
     words = min(words, max_filter_words)
 
@@ -70,12 +73,17 @@ def _with_groups(docs: DataFrame, names: list[str], max_filter_words: int) -> Da
     candidates = hashed.where(bits).withColumn(
         preference, F.struct((-F.length(text_or_empty())).alias("shortness"), F.col("doc_id").alias("id")))
     groups = candidates.groupBy(digest).agg(
-        F.min(preference).getField("id").alias(keep_id), F.count(F.lit(1)).alias(group_size))
+        F.min(preference).alias(best), F.count(F.lit(1)).alias(group_size))
     # With the second key both sides are shuffled for the join alone, and Spark
     # can split a group that holds much of the corpus.
     groups = groups.withColumn(key, F.xxhash64(digest))
-    grouped = candidates.join(groups, [digest, key]).select(
-        *docs.columns, digest, keep_id, group_size, F.col("doc_id").eqNullSafe(F.col(keep_id)).alias(kept))
+    grouped = candidates.join(groups, [digest, key])
+    stays = F.col("doc_id").eqNullSafe(F.col(best)["id"])
+    if one_each:
+        # Rows that repeat a document tie. Each task reduces its own before they are shuffled.
+        longest = F.col(preference)["shortness"] == F.col(best)["shortness"]
+        grouped = grouped.where(stays & longest).dropDuplicates([digest])
+    grouped = grouped.select(*docs.columns, digest, F.col(best)["id"].alias(keep_id), group_size, stays.alias(kept))
     return unique.unionByName(grouped)
 
 
@@ -95,6 +103,9 @@ def mark_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_FILTER_WO
 
 
 def drop_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
-    """The documents that stay, with the columns of ``docs``."""
+    """The documents that stay, one row of each group, with the columns of ``docs``.
+
+    Of rows that repeat a ``doc_id`` (or have none) and its text, any one stays.
+    """
     names = fresh(docs, "text_sha256", "keep_id", "group_size", "kept")
-    return _with_groups(docs, names, max_filter_words).where(names[-1]).select(*docs.columns)
+    return _with_groups(docs, names, max_filter_words, one_each=True).select(*docs.columns)

@@ -285,6 +285,9 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that are kept, one of each group, with all columns of ``docs``."""
+    """The documents that are kept, one of each group, with all columns of ``docs``.
+
+    Of rows that repeat a ``doc_id`` (or have none) and its text, any one stays.
+    """
     dropped = mark_near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)

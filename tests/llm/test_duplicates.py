@@ -42,6 +42,15 @@ def test_duplicate_operators_keep_columns_with_clashing_names_and_take_empty_tab
         assert drop(docs.limit(0)).count() == 0
 
 
+def test_documents_that_were_loaded_twice_stay_once(spark):
+    docs = documents(spark).where("doc_id < 130")
+    nameless = spark.createDataFrame([(None, "a text without an id")] * 3, "doc_id long, text string")
+    twice = docs.unionByName(docs).unionByName(nameless, allowMissingColumns=True)
+    for drop in (exact_duplicates.drop_exact_duplicates, near_duplicates.drop_near_duplicates):
+        want = [r.doc_id for r in drop(docs).collect()] + [None]
+        assert sorted(r.doc_id or 0 for r in drop(twice).collect()) == sorted(i or 0 for i in want)
+
+
 def brute_force_components(rows):
     sets = {}
     for row in rows:
