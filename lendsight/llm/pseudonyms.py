@@ -18,7 +18,7 @@ from lendsight.llm.frames import fresh, with_results
 # its characters would not go on.
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\p{L}\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\p{L}\d]|\.\d)"
-DATE = r"(?<![\p{L}\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\p{L}\d]|[.-]\d)"
+DATE = r"(?<![\p{L}\d.-])(?:\d{4}-\d{2}-\d{2}(?=T\d)|(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\p{L}\d]|[.-]\d))"
 PHONE = r"(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\d])"
 CARD = r"(?<![\p{L}\d])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\p{L}\d])"
 PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD))
@@ -26,6 +26,8 @@ PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD))
 ROUNDS = 8
 # Dates from 1900-01-01 to 2100-05-02 are 271 * 270 days.
 FIRST_DAY, DAY_PARTS = "1900-01-01", (271, 270)
+# Two in five dates have a day up to 12; so many in a row never come up.
+DAY_FIRST_STEPS = 64
 
 
 def _digest(key: str, *values: Column) -> Column:
@@ -99,15 +101,35 @@ def address_pseudonym(value: Column, key: str) -> Column:
 
 
 def date_pseudonym(value: Column, key: str) -> Column:
-    """A date from 1900-01-01 to 2100-05-02 becomes another one in the same style; others stay."""
+    """A date from 1900-01-01 to 2100-05-02 becomes another one in the same style; others stay.
+
+    With slashes the month comes first, unless only the day can.
+    """
+    first, second = DAY_PARTS
+
+    def permuted(day: Column) -> Column:
+        pair = permute(F.floor(day / second), day % second, F.lit(first), F.lit(second), f"{key}:date")
+        return pair["a"] * second + pair["b"]
+
+    def date(day: Column) -> Column:
+        return F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
+
+    def day_leads(day: Column) -> Column:
+        return F.dayofmonth(date(day)) > 12
+
     out = value
-    for pattern, style in (("____-__-__", "yyyy-MM-dd"), ("__.__.____", "dd.MM.yyyy"), ("__/__/____", "MM/dd/yyyy")):
+    for pattern, style in (("____-__-__", "yyyy-MM-dd"), ("__.__.____", "dd.MM.yyyy"),
+                           ("__/__/____", "dd/MM/yyyy"), ("__/__/____", "MM/dd/yyyy")):
         day = F.datediff(F.try_to_timestamp(value, F.lit(style)), F.lit(FIRST_DAY).cast("date"))
-        first, second = DAY_PARTS
-        pair = permute(F.floor(day / second), day % second, F.lit(first), F.lit(second), f"{key}:date")
-        other = F.date_add(F.lit(FIRST_DAY).cast("date"), (pair["a"] * second + pair["b"]).cast("int"))
         known = value.like(pattern) & day.between(0, first * second - 1)
-        out = F.when(known, F.date_format(other, style)).otherwise(out)
+        other = permuted(day)
+        if style == "dd/MM/yyyy":
+            # Permuted on until the day can't be read as a month again, so that
+            # no date with the month first has the same pseudonym.
+            known &= day_leads(day)
+            other = F.aggregate(F.sequence(F.lit(1), F.lit(DAY_FIRST_STEPS)), other,
+                                lambda at, _: F.when(day_leads(at), at).otherwise(permuted(at)))
+        out = F.when(known, F.date_format(date(other), style)).otherwise(out)
     return out
 
 

@@ -35,6 +35,17 @@ def test_what_is_no_valid_value_stays(spark):
     assert replaced(spark, *texts) == texts
 
 
+def test_dates_with_the_day_first_or_a_time_after_them_are_replaced(spark):
+    # Made-up dates.
+    day_first, month_first, timed, plain = replaced(spark, "25/12/1980", "12/25/1980", "1980-12-25T10:00", "1980-12-25")
+    assert re.fullmatch(r"(1[3-9]|2\d|3[01])/(0\d|1[0-2])/\d{4}", day_first) and day_first != "25/12/1980"
+    assert re.fullmatch(r"(0\d|1[0-2])/\d\d/\d{4}", month_first)
+    assert timed == f"{plain}T10:00" and plain != "1980-12-25"
+    dates = spark.range(366).selectExpr("date_format(date_add(DATE'1980-01-01', int(id)), 'dd/MM/yyyy') AS d").where("d > '13'")
+    got = dates.select(pseudonyms.date_pseudonym(F.col("d"), "k").alias("d")).distinct()
+    assert got.where("d > '13'").count() == dates.count()
+
+
 def test_digits_are_permuted_one_to_one(spark):
     digits = F.lpad(F.col("id").cast("string"), 3, "0")
     got = spark.range(1000).select(pseudonyms.permute_digits(digits, "k").alias("d")).distinct()
