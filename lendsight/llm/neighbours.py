@@ -142,12 +142,14 @@ def _blocks(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _search(vectors: DataFrame, queries: DataFrame, codes: BinaryCodes, radius: int, k: int) -> DataFrame:
     """The ``k`` nearest of each query within the radius, one job for each block of queries."""
-    found = vectors.sparkSession.createDataFrame([], FOUND)
-    for ids, block in _blocks(queries):
-        found = found.unionByName(vectors.mapInArrow(_searcher(ids, block, codes, radius, k), FOUND))
+    found = vectors.sparkSession.createDataFrame([], f"{FOUND}, rank int")
     # Each task sends at most k rows per query.
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return stored(found.withColumn("rank", rank).where(F.col("rank") <= k), "neighbours")
+    for ids, block in _blocks(queries):
+        near = vectors.mapInArrow(_searcher(ids, block, codes, radius, k), FOUND)
+        # Written before the next block is fetched, so the driver holds few at a time.
+        found = found.unionByName(stored(near.withColumn("rank", rank).where(F.col("rank") <= k), "neighbours"))
+    return found
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, sample: int = SAMPLE) -> DataFrame:

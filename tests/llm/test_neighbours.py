@@ -39,6 +39,27 @@ def test_the_index_finds_every_code_within_the_radius():
         assert index.within(codes[7], radius).tolist() == np.flatnonzero(apart <= radius).tolist()
 
 
+def test_each_block_of_queries_is_answered_before_the_next_is_fetched(spark, monkeypatch):
+    table, _ = vectors(spark, 300, odd=False)
+    want = neighbours.nearest(table, F.col("vec_id") % 10 == 0).collect()
+    steps, blocks, stored = [], neighbours._blocks, neighbours.stored
+
+    def fetched(queries):
+        for block in blocks(queries):
+            steps.append("fetched")
+            yield block
+
+    def written(df, label):
+        steps.append("written")
+        return stored(df, label)
+
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 10)
+    monkeypatch.setattr(neighbours, "_blocks", fetched)
+    monkeypatch.setattr(neighbours, "stored", written)
+    assert sorted(neighbours.nearest(table, F.col("vec_id") % 10 == 0).collect()) == sorted(want)
+    assert len(steps) > 2 and steps == ["fetched", "written"] * (len(steps) // 2)
+
+
 def test_few_or_no_vectors(spark):
     table, _ = vectors(spark, 4, odd=False)
     assert neighbours.nearest(table, F.col("vec_id") == 0).count() == 3
