@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm import exact_duplicates, mixing, near_duplicates, neighbours, packing, pseudonyms, quality, secrets, token_records, toxicity
+from lendsight.llm import exact_duplicates, mixing, near_duplicates, neighbours, packing, phrases, pieces, pseudonyms, quality, secrets, token_records, toxicity
 from lendsight.llm.frames import read_table
 from lendsight.session import new_run_dir
 
@@ -83,3 +83,17 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of shingles, its group of near duplicates and whether it is kept."""
     return near_duplicates.mark_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the number and a digest of its SentencePiece ids, and a digest of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
+    return pieces.decode_pieces(encoded, model).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most, by their score."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
