@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from lendsight.llm.frames import fresh, with_results
 
 # What is looked for, in this order. Each starts and ends where a longer run of
-# its characters would not go on.
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+"
+# its characters would not go on. Repeated groups are possessive: Java's matcher
+# would need stack for each repetition to go back to.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = r"(?<![\p{L}\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\p{L}\d]|\.\d)"
 DATE = r"(?<![\p{L}\d.-])(?:\d{4}-\d{2}-\d{2}(?=T\d)|(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\p{L}\d]|[.-]\d))"
 PHONE = r"(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\d])"

@@ -58,3 +58,10 @@ def test_other_columns_and_empty_tables(spark):
     assert got.columns == [*docs.columns, "n_replaced"]
     assert got.where("found = 'own'").count() == docs.count()
     assert pseudonyms.pseudonymize(docs.limit(0), "k").count() == 0
+
+
+def test_texts_of_endless_repetition_pass(spark):
+    patterns = [".a", "@a.", "a@b.c.", "1.", "12-", "1234 ", "+1 ", "a.b@", "2020-01-01", "(123) "]
+    texts = [pattern * (1_000_000 // len(pattern)) for pattern in patterns] + ["me@a" + ".a" * 500_000]
+    got = replaced(spark, *texts)
+    assert len(got) == len(texts) and got[-1].endswith(".a" * 500_000) and got[-1] != texts[-1]
