@@ -26,6 +26,11 @@ SAMPLE = 12_000
 # Terms take part if the share of toxic documents among those that hold them is
 # this many standard deviations from the usual share, up or down.
 LEAST_DEVIATION = 4.5
+# So do those of pairs whose share is this far from what both terms alone
+# suggest. Pairs are tried among the most frequent terms; there are more of them
+# to be misled by, hence the wider margin.
+PAIR_TERMS = 1_500
+LEAST_PAIR_DEVIATION = 12.0
 EPOCHS = 12
 BATCH = 128
 RATE = 0.1
@@ -65,10 +70,29 @@ def _probability(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def paired_terms(documents: list[np.ndarray], labels: np.ndarray, held: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """The frequent terms that say more about the label together with another than both do alone."""
+    frequent = np.argsort(-held[1:], kind="stable")[:PAIR_TERMS] + 1
+    place = np.full(BUCKETS, -1)
+    place[frequent] = np.arange(len(frequent))
+    present = np.zeros((len(documents), len(frequent)), "f4")
+    for row, terms in zip(present, documents):
+        found = place[terms]
+        row[found[found >= 0]] = 1
+    both = present.T @ present
+    toxic_both = present.T @ (present * labels[:, None].astype("f4"))
+    alone = toxic[frequent] / np.maximum(held[frequent], 1) - share
+    expected = np.clip(share + alone[:, None] + alone, 0, 1)
+    spread = np.maximum(expected * (1 - expected), share * (1 - share))
+    telling = np.abs(toxic_both - both * expected) >= LEAST_PAIR_DEVIATION * np.sqrt(np.maximum(both, 1) * spread)
+    np.fill_diagonal(telling, False)
+    return frequent[telling.any(1)]
+
+
 def fit_factorization_machine(documents: list[np.ndarray], labels: np.ndarray, seed: int = 5) -> FactorizationMachine:
     """Fit by adaptive gradient steps on small batches; the same input gives the same model.
 
-    Terms that say nothing about the label keep zero weight and factors, else
+    Terms that say nothing about the label, alone or in a pair, keep zero weight and factors, else
     the many rare words would be learned by heart. Without rows of both classes
     the model is constant.
     """
@@ -81,6 +105,7 @@ def fit_factorization_machine(documents: list[np.ndarray], labels: np.ndarray, s
         held[terms] += 1
         toxic[terms] += label
     known = np.abs(toxic - held * share) >= LEAST_DEVIATION * np.sqrt(np.maximum(held, 1) * share * (1 - share))
+    known[paired_terms(documents, labels, held, toxic, share)] = True
     known[0] = True
     documents = [terms[known[terms]] for terms in documents]
     factors[known] = rng.normal(0, 0.01, (known.sum(), FACTORS))
