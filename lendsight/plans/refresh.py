@@ -8,6 +8,7 @@ same tables and counts and never keeps rows from an earlier run.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from lendsight.operators import checks
 from lendsight.plans.lake import GOLD_TABLES, CreditRiskLake, adopt_lake, lake_for
 from lendsight.session import shared_work_dir
 from lendsight.sources import sinks
-from lendsight.sources.tables import read_raw
+from lendsight.sources.tables import ingest_csv, read_raw
 
 LAYERS = ("bronze", "silver", "gold")
 SUMMARY_TABLES = (
@@ -131,3 +132,39 @@ def customer_table_export(
     sinks.export_table(lake_for(spark, raw_dir).customer_credit_risk(), destination, fmt, options)
     return sinks.read_export(spark, destination, fmt, options)
 
+
+
+def column_report(table: DataFrame, name: str) -> DataFrame:
+    """Per column of a table: its rows, its NULLs and its exact number of distinct values.
+
+    All columns are counted in one pass as (position, value) pairs, which are
+    pre-aggregated before they are shuffled.
+    """
+    def as_text(field):
+        value = F.col(field.name)
+        # 0 and -0 are one value.
+        return (value + F.lit(0.0) if field.dataType.simpleString() == "double" else value).cast("string")
+
+    fields = list(enumerate(table.schema, 1))
+    pairs = table.select(F.explode(F.array(*[
+        F.struct(F.lit(position).alias("position"), as_text(field).alias("value")) for position, field in fields])).alias("pair"))
+    values = pairs.groupBy("pair.position", "pair.value").agg(F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy("position").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"))
+    columns = table.sparkSession.createDataFrame(
+        [(name, field.name, position, field.dataType.simpleString()) for position, field in fields],
+        "table_name string, column_name string, position int, data_type string")
+    return columns.join(counts, "position", "left").select(
+        *columns.columns, *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("row_count", "null_count", "distinct_count")])
+
+
+def load_csv_extracts(spark: SparkSession, csv_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the bronze tables by the CSV extracts in ``csv_dir`` (``application.csv``, ...)
+    and report what arrived per column."""
+    root = root or default_lakehouse(spark, csv_dir)
+    parts = []
+    for name in config.RAW_TABLES:
+        arrived = ingest_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name)
+        parts.append(column_report(sinks.replace_table(arrived, root, "bronze", name), name))
+    return functools.reduce(DataFrame.unionByName, parts)

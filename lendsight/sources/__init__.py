@@ -1,5 +1,6 @@
 """Sources and sinks: raw extracts, layer tables and exports."""
 
+from lendsight.sources.csv_files import read_csv_extract, write_csv_extract
 from lendsight.sources.sinks import export_table, manage_layer, read_export, replace_table
 from lendsight.sources.tables import ingest_csv, read_raw, read_raw_tables, scan_table
 
@@ -7,9 +8,11 @@ __all__ = [
     "export_table",
     "ingest_csv",
     "manage_layer",
+    "read_csv_extract",
     "read_export",
     "read_raw",
     "read_raw_tables",
     "replace_table",
     "scan_table",
+    "write_csv_extract",
 ]

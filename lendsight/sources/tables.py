@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendsight import config
+from lendsight.sources.csv_files import read_csv_extract
 
 
 def raw_path(raw_dir: str, table: str) -> str:
@@ -45,20 +46,17 @@ def read_raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 
 
 def ingest_csv(spark: SparkSession, path: str, table: str | None = None, schema=None) -> DataFrame:
-    """Load a CSV extract with a header row.
+    """Load a CSV extract with header rows.
 
-    With a table name (or explicit schema) the declared types are enforced and
-    the header has to name the declared columns in their order;
-    otherwise Spark infers them, which costs an extra pass over the file.
+    With a table name (or explicit schema) columns are found by their names, get
+    the declared types, and a missing, unknown or misfit one is an error that
+    names it; otherwise Spark infers them, which costs an extra pass over the file.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
     if schema is None and table is not None:
         schema = config.RAW_SCHEMAS[table]
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+        return read_csv_extract(spark, path, schema, table or "extract")
+    return spark.read.option("header", True).option("mode", "FAILFAST").option("inferSchema", True).csv(path)
 
 
 def scan_table(spark: SparkSession, layer_root: str, name: str) -> DataFrame:

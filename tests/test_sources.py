@@ -4,7 +4,8 @@ import pytest
 
 from compare import diff_frames
 from lendsight import config
-from lendsight.sources import export_table, ingest_csv, manage_layer, read_export, read_raw, replace_table, scan_table
+from lendsight.sources import (export_table, ingest_csv, manage_layer, read_csv_extract, read_export, read_raw, replace_table, scan_table,
+                               write_csv_extract)
 
 
 def test_csv_ingest_enforces_the_declared_schema(spark, scratch):
@@ -51,13 +52,35 @@ def test_export_round_trip_is_exact(spark, scratch):
     assert diff_frames(back.toPandas(), df.toPandas()) == []
 
 
-def test_csv_with_swapped_columns_is_refused(spark, scratch):
-    # Made-up rows whose header names two columns in the wrong order.
-    path = os.path.join(scratch, "swapped.csv")
-    with open(path, "w") as f:
-        f.write("MONTHS_BALANCE,SK_ID_BUREAU,STATUS\n0,5001709,C\n")
-    with pytest.raises(Exception, match="header"):
-        ingest_csv(spark, path, "bureau_balance").collect()
+# Made-up statuses that quoting, trimming or line splitting could spoil.
+TEXTS = [None, "", " ", " C ", "\t", "a,b", 'say "X"', '"', '""', "\\", 'a\\"', "two\nlines", "two\r\nlines", "\r", "\xa0", "NULL", "#", "é漢"]
+
+
+def test_csv_files_give_back_every_value_whatever_their_columns_order(spark, scratch):
+    schema = "SK_ID_BUREAU long, MONTHS_BALANCE int, STATUS string, AMOUNT double"
+    amounts = [None, 0.1 + 0.2, -0.0, 1e300, 5e-324, float("nan"), float("inf"), 123456789.123456789]
+    rows = [(2**62 + i, -i if i % 3 else None, text, amounts[i % 8]) for i, text in enumerate(TEXTS * 2)] * 2
+    table = spark.createDataFrame(rows, schema)
+    for part, order in enumerate((table.columns, table.columns[::-1], ["STATUS", "AMOUNT", "SK_ID_BUREAU", "MONTHS_BALANCE"])):
+        of_part = table.where(f"SK_ID_BUREAU % 3 = {part}").select(*order)
+        write_csv_extract(of_part.repartition(part + 1), f"{scratch}/csv/part{part}")
+    back = read_csv_extract(spark, f"{scratch}/csv/*", table.schema)
+    assert back.schema == table.schema
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, table.collect()))
+
+
+def test_csv_faults_name_the_column(spark, scratch):
+    # Deliberately corrupted files, made up for the test.
+    faults = {
+        "SK_ID_BUREAU,STATUS\n1,C\n": "bureau_balance: MONTHS_BALANCE is missing",
+        "SK_ID_BUREAU,MONTHS_BALANCE,STATUS,X\n1,0,C,1\n": "X is not declared",
+        "SK_ID_BUREAU,STATUS,MONTHS_BALANCE\n1,C,0.5\n": "MONTHS_BALANCE is not int: 0.5",
+    }
+    for number, (text, fault) in enumerate(faults.items()):
+        with open(f"{scratch}/{number}.csv", "w") as out:
+            out.write(text)
+        with pytest.raises(Exception, match=fault):
+            ingest_csv(spark, f"{scratch}/{number}.csv", "bureau_balance").collect()
 
 
 def test_extracts_are_read_from_parquet_or_csv_and_changed_columns_are_named(spark, scratch):
