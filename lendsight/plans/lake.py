@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lendsight import config
 from lendsight.operators import checks, cleaning, gold, history
 from lendsight.plans import silver as silver_plan
+from lendsight.plans.manifest import raw_versions
 from lendsight.session import new_run_dir
 from lendsight.sources.tables import read_raw
 
@@ -46,6 +47,8 @@ class CreditRiskLake:
         # Re-entrant, since building one table builds the tables it reads.
         self._lock = threading.RLock()
         self.silver_models: dict[str, silver_plan.SilverModel] = {}
+        # Digests of the raw extracts' files when the run began, if they are known.
+        self.raw_versions: dict[str, str] | None = None
         # Objects later jobs attach to this run, such as the fitted model job.
         self.extras: dict[str, object] = {}
         # Customer-grain tables are bucketed by SK_ID_CURR into the same number
@@ -60,6 +63,12 @@ class CreditRiskLake:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.work_dir}/catalog'")
 
     # -- storage ----------------------------------------------------------
+    def buckets_of(self, layer: str, name: str) -> int:
+        """In how many buckets by customer a table of this run lies; 0 for none."""
+        by_customer = layer != "bronze" and "SK_ID_CURR" in self._tables[layer, name].columns and (
+            name not in config.RAW_TABLES or name == "application")
+        return self.buckets if self.bucketed and by_customer else 0
+
     @property
     def buckets(self) -> int:
         """One bucket per ``ROWS_PER_BUCKET`` distinct applications; fixed for the
@@ -95,6 +104,19 @@ class CreditRiskLake:
                 self._tables[key] = self.spark.read.parquet(path)
         return self._tables[key]
 
+    def reuse(self, layer: str, name: str, path: str, buckets: int = 0, cleaning: silver_plan.SilverModel | None = None) -> None:
+        """Serve a table that an earlier run wrote, with what its cleaning learned."""
+        if buckets:
+            table, fields = f"{self.database}.{layer}_{name}", self.spark.read.parquet(path).schema
+            columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (SK_ID_CURR)"
+                           f" SORTED BY (SK_ID_CURR) INTO {buckets} BUCKETS LOCATION '{path}'")
+            self._tables[layer, name] = self.spark.table(table)
+        else:
+            self._tables[layer, name] = self.spark.read.parquet(path)
+        if cleaning is not None:
+            self.silver_models[name] = cleaning
+
     # -- bronze / raw -----------------------------------------------------
     def raw(self, table: str) -> DataFrame:
         if self._raw_reader is not None:
@@ -197,7 +219,7 @@ class CreditRiskLake:
 
     def dim_contract_type(self) -> DataFrame:
         return self._materialize(
-            "gold", "dim_contract_type", lambda: gold.dim_contract_type(self.silver("application"))
+            "gold", "dim_contract_type", lambda: gold.dim_contract_type(self.customer_credit_risk())
         )
 
     def dim_customer_segment(self) -> DataFrame:
@@ -258,6 +280,8 @@ def _lake_key(spark: SparkSession, raw_dir: str) -> tuple[str, str]:
 def adopt_lake(spark: SparkSession, raw_dir: str, lake: CreditRiskLake) -> None:
     """Make ``lake`` the run later jobs of this session use for ``raw_dir``
     (for example the one a full refresh just wrote)."""
+    if lake.raw_versions is None:
+        lake.raw_versions = raw_versions(spark, raw_dir)
     _LAKES[_lake_key(spark, raw_dir)] = lake
 
 
@@ -265,14 +289,14 @@ def lake_for(spark: SparkSession, raw_dir: str) -> CreditRiskLake:
     """The run shared by all jobs of this session over ``raw_dir``.
 
     Jobs asked for in the same session reuse the tables and fitted cleaning
-    already built; the raw snapshot is assumed not to change within a session
-    (call ``forget_lakes`` after it does).
+    already built, until the files of a raw extract change.
     """
     key = _lake_key(spark, raw_dir)
     with _LAKES_LOCK:
-        lake = _LAKES.get(key)
-        if lake is None:
+        lake, versions = _LAKES.get(key), raw_versions(spark, raw_dir)
+        if lake is None or lake.raw_versions != versions:
             lake = _LAKES[key] = CreditRiskLake(spark, raw_dir)
+            lake.raw_versions = versions
     return lake
 
 

@@ -1,22 +1,19 @@
-"""Layer builds: bronze ingestion, the full bronze-to-gold refresh and the
-customer-table export.
-
-Every table is written with ``mode("overwrite")`` and its count is read back
-from storage, so a rerun, or a rerun after a stop at any point, ends with the
-same tables and counts and never keeps rows from an earlier run.
-"""
+"""Layer builds: bronze ingestion, the refresh of all layers from bronze to gold,
+CSV deliveries and the customer-table export."""
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight import config
+from lendsight import __version__, config
 from lendsight.operators import checks
 from lendsight.plans.lake import GOLD_TABLES, CreditRiskLake, adopt_lake, lake_for
+from lendsight.plans.manifest import cleaning_from_json, cleaning_to_json, raw_versions, read_manifest, write_manifest
 from lendsight.session import shared_work_dir
 from lendsight.sources import sinks
 from lendsight.sources.tables import ingest_csv, read_raw
@@ -74,52 +71,97 @@ def _fail_on(report: DataFrame, what: str, status_col: str = "status") -> None:
         raise RuntimeError(f"{what} failed: {[r.asDict() for r in failed]}")
 
 
-def full_refresh(spark: SparkSession, raw_dir: str, root: str | None = None, obsolete=()) -> DataFrame:
-    """Rebuild bronze, silver and gold in dependency order, replacing every
-    table, and report each table's row count.
-
-    Silver is rebuilt from the bronze tables just written. The summary key
-    check runs before gold; a repeated application key is reported by the join
-    grain check but does not stop the build, since the gold tables are defined
-    for repeated keys too.
+# The tables that each layer table draws on; bronze ones draw on their raw extract.
+SOURCES = {
+    **{("silver", t): [("bronze", t)] for t in config.RAW_TABLES},
+    ("silver", "bureau_summary"): [("silver", "bureau")],
+    ("silver", "bureau_balance_summary"): [("silver", "bureau_balance"), ("silver", "bureau")],
+    ("silver", "previous_application_summary"): [("silver", "previous_application")],
+    ("silver", "installments_summary"): [("silver", "installments_payments")],
+    ("silver", "pos_cash_summary"): [("silver", "pos_cash_balance")],
+    ("silver", "credit_card_summary"): [("silver", "credit_card_balance")],
+    ("silver", "customer_credit_risk"): [("silver", "application"), *[("silver", name) for name in SUMMARY_TABLES]],
+    **{("gold", t): [("silver", "customer_credit_risk")] for t in GOLD_TABLES},
+}
+
+
+def _inputs(versions: dict[str, str]) -> dict[tuple[str, str], str]:
+    """Per layer table, a digest of all raw extracts that it draws on and of the library's version."""
+    found = {("bronze", t): versions[t] for t in config.RAW_TABLES}
+    for table, sources in SOURCES.items():
+        found[table] = hashlib.sha256("|".join([__version__, *(found[s] for s in sources)]).encode()).hexdigest()
+    return found
+
+
+def refresh_layers(spark: SparkSession, raw_dir: str, root: str | None = None, resume: bool = True) -> DataFrame:
+    """Bring every layer up to date with the raw extracts and report each table:
+    whether it was ``rebuilt`` and its rows.
+
+    With ``resume``, tables whose inputs have not changed since an earlier
+    refresh, in this or another session, stay as they are. New tables go to a
+    folder of this run and come into use together at the end, so a stop at any
+    point leaves the earlier ones in use. The summary key check runs before
+    gold; a repeated application key is reported by the join grain check but
+    does not stop the build, since the gold tables are defined for it too.
     """
-    root = root or default_lakehouse(spark, raw_dir)
-    for layer in LAYERS:
-        sinks.manage_layer(spark, root, layer, obsolete)
-    counts = [("bronze", t, n) for t, n in ingest_bronze(spark, raw_dir, root)]
+    root = (root or default_lakehouse(spark, raw_dir)).rstrip("/")
+    versions = raw_versions(spark, raw_dir)
+    inputs = _inputs(versions)
+    kept = read_manifest(spark, root) if resume else {}
+    kept = {table: entry for table, entry in kept.items() if inputs.get(table) == entry["inputs"]}
+
+    run = f"{root}/runs/{uuid.uuid4().hex[:12]}"
+    paths = {("bronze", t): kept["bronze", t]["path"] if ("bronze", t) in kept else f"{run}/bronze/{t}" for t in config.RAW_TABLES}
+    lake = CreditRiskLake(spark, raw_dir, work_dir=run, raw_reader=lambda t: spark.read.parquet(paths["bronze", t]))
+    lake.raw_versions = versions
+    for (layer, name), entry in kept.items():
+        lake.reuse(layer, name, entry["path"], entry["buckets"], cleaning_from_json(name, entry["cleaning"]))
 
-    lake = CreditRiskLake(
-        spark, raw_dir, work_dir=root,
-        raw_reader=lambda t: spark.read.parquet(sinks.table_path(root, "bronze", t)),
-    )
+    for t in config.RAW_TABLES:
+        if ("bronze", t) not in kept:
+            read_raw(spark, raw_dir, t).write.parquet(paths["bronze", t])
+            lake.reuse("bronze", t, paths["bronze", t])
     for t in config.RAW_TABLES:
         lake.silver(t)
-    for name in SUMMARY_TABLES:
-        lake.summary(name)
-    key_report = None
-    for name in SUMMARY_TABLES:
-        part = checks.check_unique_key(lake.summary(name), name)
-        key_report = part if key_report is None else key_report.unionByName(part)
-    _fail_on(key_report, "summary key check")
+    fresh = [name for name in SUMMARY_TABLES if ("silver", name) not in kept]
+    reports = [checks.check_unique_key(lake.summary(name), name) for name in fresh]
+    if reports:
+        _fail_on(functools.reduce(DataFrame.unionByName, reports), "summary key check")
     lake.customer_credit_risk()
     for name in GOLD_TABLES:
         lake.gold_table(name)
 
-    silver_names = list(config.RAW_TABLES) + list(SUMMARY_TABLES) + ["customer_credit_risk"]
-    for layer, names in (("silver", silver_names), ("gold", GOLD_TABLES)):
-        for name in names:
-            path = lake.path(layer, name)
-            spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-            spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
-            counts.append((layer, name, _count(spark, path)))
-    expected = {(layer, n) for layer, n, _ in counts} | {("gold", n) for n in MODEL_TABLES}
-    for layer in LAYERS:
-        for r in spark.sql(f"SHOW TABLES IN {layer}").collect():
-            if not r.isTemporary and (layer, r.tableName) not in expected:
-                spark.sql(f"DROP TABLE IF EXISTS {layer}.{r.tableName}")
-    # Later jobs of this session read the tables just written.
+    entries = []
+    for (layer, name), digest in inputs.items():
+        if (layer, name) in kept:
+            entries.append(kept[layer, name])
+            continue
+        path = lake.path(layer, name)
+        cleaning = lake.silver_models.get(name) if layer == "silver" else None
+        entries.append({"layer": layer, "table_name": name, "path": path, "inputs": digest, "buckets": lake.buckets_of(layer, name),
+                        "row_count": _count(spark, path), "cleaning": cleaning_to_json(cleaning)})
+    write_manifest(spark, root, entries)
+    _list_tables(spark, root, entries)
+    # Later jobs of this session read these tables.
     adopt_lake(spark, raw_dir, lake)
-    return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
+    rows = [(e["layer"], e["table_name"], (e["layer"], e["table_name"]) not in kept, e["row_count"]) for e in entries]
+    return spark.createDataFrame(rows, "layer string, table_name string, rebuilt boolean, row_count bigint")
+
+
+def _list_tables(spark: SparkSession, root: str, entries: list[dict]) -> None:
+    """Make the layers' databases list these tables and the model job's, and no others."""
+    expected = {(e["layer"], e["table_name"]) for e in entries} | {("gold", n) for n in MODEL_TABLES}
+    for layer in LAYERS:
+        listed = sinks.manage_layer(spark, root, layer)
+        sinks.manage_layer(spark, root, layer, [name for name in listed if (layer, name) not in expected])
+    for entry in entries:
+        sinks.register_table(spark, root, entry["layer"], entry["table_name"], entry["path"])
+
+
+def full_refresh(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild bronze, silver and gold in dependency order, replacing every
+    table, and report each table's row count."""
+    return refresh_layers(spark, raw_dir, root, resume=False).drop("rebuilt")
 
 
 def customer_table_export(
