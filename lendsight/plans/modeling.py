@@ -10,6 +10,7 @@ which both cuts the lineage and lets every fit scan compact vectors.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendsight.functions.expressions import percent
-from lendsight.operators import gold, modeling, ranking
+from lendsight.operators import gold, modeling, ranking, trees
 from lendsight.plans.lake import CreditRiskLake, lake_for
 from lendsight.plans.refresh import default_lakehouse
 from lendsight.sources import sinks
@@ -32,10 +33,6 @@ BASE_MODELS = ("Logistic Regression", "Decision Tree", "Random Forest")
 FINAL_MODELS = ("Tuned Logistic Regression", "Tuned Decision Tree", "Random Forest")
 LOGISTIC_GRID = [(c, w) for c in (0.01, 0.1, 1.0, 10.0) for w in ("balanced", "none")]
 TREE_GRID = [(d, s, w) for d in (5, 8, 12, 16) for s in (2, 10, 20) for w in ("balanced", "none")]
-# MLlib trees have no minimum split size; the minimum rows per child that
-# comes closest is used instead (a node of s rows can then still be split
-# when both children keep at least s / 2 of them).
-MIN_INSTANCES_PER_CHILD = {2: 1, 10: 5, 20: 10}
 # Cross-validation fits only rank grid points by AUC, which does not move at
 # the coefficient precision a looser L-BFGS tolerance gives up; the base and
 # refitted models keep the tight default.
@@ -116,9 +113,13 @@ class DefaultModelJob:
         total = sum(n * (w if balanced else 1.0) for n, w in weights.values())
         return modeling.logistic_regression(C, total, LABEL, tol).fit(data)
 
-    def _fit_tree(self, vectors: DataFrame, depth: int, min_split: int, balanced: bool):
+    def _fit_tree(self, vectors: DataFrame, depth: int, balanced: bool):
         data = vectors if balanced else vectors.withColumn(modeling.WEIGHT, F.lit(1.0))
-        return modeling.decision_tree(depth, MIN_INSTANCES_PER_CHILD[min_split], SEED, LABEL).fit(data)
+        return modeling.decision_tree(depth, 1, SEED, LABEL).fit(data)
+
+    def _grown_tree(self, vectors: DataFrame, depth: int, balanced: bool) -> trees.GrownTree:
+        folder = self.lake.path("model", f"tree_{uuid.uuid4().hex[:12]}")
+        return trees.GrownTree(self.spark, self._fit_tree(vectors, depth, balanced), folder)
 
     @staticmethod
     def _fixed_layout(vectors: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ class DefaultModelJob:
             if name == "Logistic Regression":
                 return self._fit_logistic(vec, 1.0, True, self.weights())
             if name == "Decision Tree":
-                return self._fit_tree(vec, 8, 2, True)
+                return self._fit_tree(vec, 8, True)
             return modeling.random_forest(100, 10, SEED, LABEL).fit(self._fixed_layout(vec))
         return self._once(f"model:{name}", build)
 
@@ -186,36 +187,48 @@ class DefaultModelJob:
                 return list(pool.map(fold, range(FOLDS)))
         return self._once("folds", build)
 
-    def _cv_auc(self, fit) -> float:
-        aucs = []
-        for fit_vec, held_vec, weights in self.folds():
-            model = fit(fit_vec, weights)
-            aucs.append(modeling.roc_auc(modeling.score(model, held_vec, KEY, LABEL)))
-        aucs = [a for a in aucs if a is not None]
-        return sum(aucs) / len(aucs) if aucs else None
-
-    def _tune(self, grid, fit_point):
-        self.folds()
-        with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-            scores = list(pool.map(lambda p: self._cv_auc(lambda vec, w: fit_point(vec, w, p)), grid))
-        best = max(range(len(grid)), key=lambda i: (scores[i] if scores[i] is not None else -1.0, -i))
-        return scores, best
+    @staticmethod
+    def _best(aucs: list[list[float | None]]) -> tuple[list[float | None], int]:
+        """The mean over the folds at each grid point, and the first point with the highest."""
+        known = [[auc for auc in point if auc is not None] for point in aucs]
+        scores = [sum(point) / len(point) if point else None for point in known]
+        return scores, max(range(len(scores)), key=lambda i: (scores[i] if scores[i] is not None else -1.0, -i))
 
     def tuned_logistic(self):
         def build():
-            scores, best = self._tune(LOGISTIC_GRID, lambda vec, w, p: self._fit_logistic(
-                vec, p[0], p[1] == "balanced", w, tol=CV_TOLERANCE))
+            def fold_aucs(point):
+                c, weighting = point
+                models = ((self._fit_logistic(fit_vec, c, weighting == "balanced", weights, tol=CV_TOLERANCE), held_vec)
+                          for fit_vec, held_vec, weights in self.folds())
+                return [modeling.roc_auc(modeling.score(model, held_vec, KEY, LABEL)) for model, held_vec in models]
+
+            self.folds()
+            with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+                scores, best = self._best(list(pool.map(fold_aucs, LOGISTIC_GRID)))
             c, cw = LOGISTIC_GRID[best]
             model = self._fit_logistic(self.train_vectors(), c, cw == "balanced", self.weights())
             return scores, model, best
         return self._once("tuned_logistic", build)
 
     def tuned_tree(self):
+        """One deep tree for each fold and weighting gives the score of every grid point."""
         def build():
-            scores, best = self._tune(TREE_GRID, lambda vec, w, p: self._fit_tree(vec, p[0], p[1], p[2] == "balanced"))
-            d, s, cw = TREE_GRID[best]
-            model = self._fit_tree(self.train_vectors(), d, s, cw == "balanced")
-            return scores, model, best
+            deepest = max(depth for depth, *_ in TREE_GRID)
+
+            def grid_aucs(work):
+                (fit_vec, held_vec, _), weighting = work
+                grown = self._grown_tree(fit_vec, deepest, weighting == "balanced")
+                counts = grown.leaf_counts(held_vec, LABEL)
+                return {point: trees.auc_at_leaves(counts, grown.cut(*point[:2]).probabilities())
+                        for point in TREE_GRID if point[2] == weighting}
+
+            work = [(fold, weighting) for fold in self.folds() for weighting in ("balanced", "none")]
+            with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+                found = list(pool.map(grid_aucs, work))
+            scores, best = self._best([[aucs[point] for aucs in found if point in aucs] for point in TREE_GRID])
+            depth, min_split, weighting = TREE_GRID[best]
+            grown = self._grown_tree(self.train_vectors(), depth, weighting == "balanced")
+            return scores, trees.CutTreeModel(grown, grown.cut(depth, min_split)), best
         return self._once("tuned_tree", build)
 
     # -- selection and outputs ------------------------------------------------
