@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import argparse
 
-from lendsight.plans import jobs, modeling, performance, refresh, reports
+from lendsight.plans import deliveries, jobs, modeling, performance, refresh, reports
 from lendsight.session import build_session
 
-JOB_MODULES = (jobs, reports, refresh, modeling, performance)
+JOB_MODULES = (jobs, reports, refresh, modeling, performance, deliveries)
 
 
 def find_job(name: str):

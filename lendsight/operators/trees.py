@@ -89,14 +89,17 @@ def auc_at_leaves(counts: list[tuple[int, int, int]], probabilities: list[float]
 class CutTreeModel:
     """A cut tree that scores rows like a fitted model does."""
 
-    def __init__(self, grown: GrownTree, cut: Cut):
-        self.grown, self.leaves = grown.model, cut.probabilities()
+    def __init__(self, grown: DecisionTreeClassificationModel, leaves: list[float], importances: list[float]):
+        self.grown, self.leaves = grown, leaves
+        self.featureImportances: DenseVector = Vectors.dense(importances)
+
+    @classmethod
+    def of(cls, grown: GrownTree, cut: Cut) -> CutTreeModel:
         gains = defaultdict(float)
         for node in cut.splits:
             gains[node.split.featureIndex] += node.gain * sum(node.impurityStats)
-        total = sum(gains.values())
-        self.featureImportances: DenseVector = Vectors.dense(
-            [gains[i] / total if total else 0.0 for i in range(grown.model.numFeatures)])
+        total = sum(gains.values()) or 1.0
+        return cls(grown.model, cut.probabilities(), [gains[i] / total for i in range(grown.model.numFeatures)])
 
     def transform(self, vectors: DataFrame) -> DataFrame:
         """The rows with the ``probability`` of each class."""

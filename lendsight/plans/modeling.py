@@ -43,8 +43,10 @@ PARALLEL_FITS = 8
 
 
 class DefaultModelJob:
-    def __init__(self, lake: CreditRiskLake):
+    def __init__(self, lake: CreditRiskLake, test_fraction: float = TEST_FRACTION):
+        """``test_fraction`` 0 fits on all labelled rows, for a model that is tested elsewhere."""
         self.lake = lake
+        self.test_fraction = test_fraction
         self.spark = lake.spark
         self._cache: dict[str, object] = {}
 
@@ -72,7 +74,9 @@ class DefaultModelJob:
         """Labelled feature rows with SPLIT 'test' or 'train' (exact stratified 80/20)."""
         def build():
             labelled = self.features().where(F.col(LABEL).isNotNull())
-            b = ranking.stratified_buckets(labelled, LABEL, [TEST_FRACTION], seed=SEED, bucket_col="__bucket",
+            if not self.test_fraction:
+                return self._write(labelled.withColumn("SPLIT", F.lit("train")), "split")
+            b = ranking.stratified_buckets(labelled, LABEL, [self.test_fraction], seed=SEED, bucket_col="__bucket",
                                            hash_columns=self._hash_columns(labelled))
             out = b.withColumn("SPLIT", F.when(F.col("__bucket") == 0, "test").otherwise("train")).drop("__bucket")
             return self._write(out, "split")
@@ -205,9 +209,7 @@ class DefaultModelJob:
             self.folds()
             with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
                 scores, best = self._best(list(pool.map(fold_aucs, LOGISTIC_GRID)))
-            c, cw = LOGISTIC_GRID[best]
-            model = self._fit_logistic(self.train_vectors(), c, cw == "balanced", self.weights())
-            return scores, model, best
+            return scores, self._fit_logistic_at(best), best
         return self._once("tuned_logistic", build)
 
     def tuned_tree(self):
@@ -226,11 +228,28 @@ class DefaultModelJob:
             with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
                 found = list(pool.map(grid_aucs, work))
             scores, best = self._best([[aucs[point] for aucs in found if point in aucs] for point in TREE_GRID])
-            depth, min_split, weighting = TREE_GRID[best]
-            grown = self._grown_tree(self.train_vectors(), depth, weighting == "balanced")
-            return scores, trees.CutTreeModel(grown, grown.cut(depth, min_split)), best
+            return scores, self._fit_tree_at(best), best
         return self._once("tuned_tree", build)
 
+    def _fit_logistic_at(self, point: int):
+        """The logistic regression of a grid point on all training rows."""
+        c, weighting = LOGISTIC_GRID[point]
+        return self._fit_logistic(self.train_vectors(), c, weighting == "balanced", self.weights())
+
+    def _fit_tree_at(self, point: int) -> trees.CutTreeModel:
+        """The tree of a grid point on all training rows."""
+        depth, min_split, weighting = TREE_GRID[point]
+        grown = self._grown_tree(self.train_vectors(), depth, weighting == "balanced")
+        return trees.CutTreeModel.of(grown, grown.cut(depth, min_split))
+
+    def refitted(self, name: str, tuned: DefaultModelJob):
+        """A model of the same kind and parameters as ``tuned`` has under this name, on this job's rows."""
+        if name == "Tuned Logistic Regression":
+            return self._fit_logistic_at(tuned.tuned_logistic()[2])
+        if name == "Tuned Decision Tree":
+            return self._fit_tree_at(tuned.tuned_tree()[2])
+        return self.base_model(name)
+
     # -- selection and outputs ------------------------------------------------
     def selected(self) -> str:
         aucs = [(self.evaluation(n)["ROC_AUC"] or -1.0) for n in FINAL_MODELS]

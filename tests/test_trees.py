@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from lendsight.operators import modeling, trees
+from lendsight.plans import scoring
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,7 @@ def grown(spark, rows, tmp_path_factory):
 @pytest.mark.parametrize("depth", [1, 3, 5, 9])
 def test_a_cut_tree_equals_one_grown_to_that_depth(rows, grown, depth):
     plain = modeling.decision_tree(depth).fit(rows)
-    cut = trees.CutTreeModel(grown, grown.cut(depth))
+    cut = trees.CutTreeModel.of(grown, grown.cut(depth))
     want = {r.SK_ID_CURR: r.DEFAULT_PROBABILITY for r in modeling.score(plain, rows).collect()}
     got = {r.SK_ID_CURR: r.DEFAULT_PROBABILITY for r in modeling.score(cut, rows).collect()}
     assert got == pytest.approx(want)
@@ -43,3 +44,14 @@ def test_nodes_with_fewer_rows_stay_whole(grown):
 def test_one_class_has_no_area():
     assert trees.auc_at_leaves([(0, 3, 0), (1, 2, 0)], [0.1, 0.9]) is None
     assert trees.auc_at_leaves([(0, 1, 3), (1, 3, 1)], [0.1, 0.9]) == (3 * 3 + 0.5 * (3 + 3)) / 16
+
+
+def test_a_saved_cut_tree_scores_as_before(spark, rows, grown, tmp_path):
+    bundle = scoring.ScoringBundle({}, modeling.Preprocessor([("A", 1.0, 0.0, 2.0)], [("B", "x", ["x", "y"])]),
+                                   trees.CutTreeModel.of(grown, grown.cut(4, 20)))
+    scoring.save_bundle(spark, bundle, str(tmp_path / "bundle"))
+    loaded = scoring.load_bundle(spark, str(tmp_path / "bundle"))
+    assert loaded.preprocessor == bundle.preprocessor
+    want, got = (sorted(modeling.score(b.model, rows).collect()) for b in (bundle, loaded))
+    assert got == want
+    assert loaded.model.featureImportances == bundle.model.featureImportances
