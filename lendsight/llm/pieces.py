@@ -18,13 +18,15 @@ from collections.abc import Iterable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import StringType
+
+from lendsight.llm.frames import fresh
 
 MARKER = "▁"
 MARKED_WORD = re.compile(" +[^ ]*")
 # A worker keeps its table from batch to batch until it holds this many words;
 # longer words than this (in characters) are segmented anew each time.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 LONGEST_REMEMBERED = 48
 
 
@@ -83,20 +85,27 @@ def piece_codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
-def encode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, decoded: bool = False) -> DataFrame:
     """All rows of ``docs`` with ``ids``: begin id, the whole text's ids, end id.
 
-    Ids are little-endian unsigned 32-bit integers in a binary column. A null
-    text counts as empty; repeated rows stay; a column already named ``ids`` is
-    replaced; an empty table gives an empty result. ``model`` is a SentencePiece
-    model that every executor can read at that path.
+    Ids are little-endian unsigned 32-bit integers in a binary column. With
+    ``decoded``, a column of that name holds the text that the ids stand for,
+    made in the same pass. A null text counts as empty; repeated rows stay;
+    columns already named like a result are replaced; an empty table gives an
+    empty result. ``model`` is a SentencePiece model that every executor can
+    read at that path.
     """
-    @F.pandas_udf(BinaryType())
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = piece_codec(model)
         for texts in batches:
-            yield pd.Series(piece_codec(model).encode(texts), dtype=object)
+            ids = codec.encode(texts)
+            yield pd.DataFrame({"ids": ids, "decoded": codec.decode(ids) if decoded else None}, dtype=object)
 
-    return docs.withColumn("ids", ids(F.col(text)))
+    (pieces,) = fresh(docs, "pieces")
+    found = docs.withColumn(pieces, encode("text"))
+    names = ["ids", "decoded"] if decoded else ["ids"]
+    return found.withColumns({name: F.col(pieces)[name] for name in names}).drop(pieces)
 
 
 def decode_pieces(rows: DataFrame, model: str) -> DataFrame:

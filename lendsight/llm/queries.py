@@ -88,8 +88,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the number and a digest of its SentencePiece ids, and a digest of the text they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = pieces.encode_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
-    return pieces.decode_pieces(encoded, model).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return pieces.encode_pieces(docs, model, decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

@@ -48,6 +48,7 @@ def test_encoded_documents_decode_to_their_texts(spark, piece_model):
     docs = clashing(documents(spark), "ids", "decoded")
     docs = docs.unionByName(docs.where("doc_id < 9"))
     got = pieces.decode_pieces(pieces.encode_pieces(docs, piece_model), piece_model)
-    assert got.count() == docs.count()
+    both = pieces.encode_pieces(docs, piece_model, decoded=True)
+    assert got.count() == docs.count() and sorted(map(repr, got.collect())) == sorted(map(repr, both.select(*got.columns).collect()))
     assert got.where("decoded != coalesce(text, '')").count() == 0
     assert pieces.encode_pieces(docs.limit(0), piece_model).count() == 0
