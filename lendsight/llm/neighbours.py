@@ -89,6 +89,16 @@ class SubstringIndex:
         return candidates[apart <= radius]
 
 
+def _nearest_ids(ids: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` nearest different ids, nearest first."""
+    order = np.lexsort((ids, distance))
+    for head in (order[:2 * k], order):
+        first = np.sort(np.unique(ids[head], return_index=True)[1])
+        if len(first) >= k:
+            break
+    return head[first[:k]]
+
+
 def _searcher(query_ids: np.ndarray, queries: np.ndarray, codes: BinaryCodes, radius: int, k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coded = codes.encode(queries)
@@ -105,7 +115,7 @@ def _searcher(query_ids: np.ndarray, queries: np.ndarray, codes: BinaryCodes, ra
                 distance = np.sqrt(((vectors[found] - query) ** 2).sum(1))
                 distance = np.concatenate((best[i][0], distance))
                 names = np.concatenate((best[i][1], ids[found]))
-                order = np.lexsort((names, distance))[:k]
+                order = _nearest_ids(names, distance, k)
                 best[i] = distance[order], names[order]
         sizes = [len(names) for _, names in best]
         if sum(sizes):
@@ -147,6 +157,7 @@ def _search(vectors: DataFrame, queries: DataFrame, codes: BinaryCodes, radius:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     for ids, block in _blocks(queries):
         near = vectors.mapInArrow(_searcher(ids, block, codes, radius, k), FOUND)
+        near = near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         # Written before the next block is fetched, so the driver holds few at a time.
         found = found.unionByName(stored(near.withColumn("rank", rank).where(F.col("rank") <= k), "neighbours"))
     return found
@@ -157,7 +168,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, sample: int = SAM
 
     ``vectors`` holds ``vec_id`` and ``embedding``; ``is_query`` is a condition on
     ``vec_id``. A query isn't its own neighbour. ``score`` is the Euclidean
-    distance, ties go to the smaller ``vec_id``. Queries with fewer than ``k``
+    distance, ties go to the smaller ``vec_id``. Rows that repeat a ``vec_id`` are
+    one vector, for which the nearest of them counts. Queries with fewer than ``k``
     vectors within the radius are compared with all vectors. An empty table
     gives no rows.
     """

@@ -60,6 +60,19 @@ def test_each_block_of_queries_is_answered_before_the_next_is_fetched(spark, mon
     assert len(steps) > 2 and steps == ["fetched", "written"] * (len(steps) // 2)
 
 
+def test_repeated_rows_take_one_rank(spark):
+    table, _ = vectors(spark, 400, odd=False)
+    is_query = F.col("vec_id") % 20 == 0
+    want = sorted(neighbours.nearest(table, is_query).collect())
+    again = table.unionByName(table.where("vec_id < 90"))
+    for _ in range(4):
+        again = again.unionByName(table.where("vec_id % 7 = 0"))
+    got = neighbours.nearest(again.repartition(3), is_query)
+    # The sample for the codes differs with the rows, so nearly all neighbours agree.
+    assert got.groupBy("query_id", "vec_id").count().where("count > 1").count() == 0
+    assert got.count() == len(want) and len(set(got.collect()) & set(want)) > 0.9 * len(want)
+
+
 def test_few_or_no_vectors(spark):
     table, _ = vectors(spark, 4, odd=False)
     assert neighbours.nearest(table, F.col("vec_id") == 0).count() == 3
