@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendsight.llm.frames import fresh, with_results, word_count
+from lendsight.llm.frames import fresh, stored, with_results, word_count
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -73,6 +73,9 @@ def _with_copies(docs: DataFrame, names: list[str], seed: int, weights, max_repe
     last_draw = F.when(F.col("step.miss") < F.col("wanted"), F.col("step.draw")).otherwise(-1)
     nearest = nearest.select(F.col("source").alias(key), F.col("source_size").alias(source_size),
                              F.col("target").alias(target), F.col("rate").alias(rate), last_draw.alias(cut))
+    # Stored, the table has a known size: Spark sends it to all tasks while it is
+    # small, as one row per source mostly is, and no text is shuffled.
+    nearest = stored(nearest, "source-rates")
     times = F.floor(rate) + F.when(F.col(draw) <= F.col(cut), 1).otherwise(0)
     return (sized.join(nearest, F.col("source").eqNullSafe(F.col(key)))
             .select(*docs.columns, size, source_size, target, times.cast("long").alias(copies)))
