@@ -22,14 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendsight.llm.frames import stored, text_or_empty
+from lendsight.llm.frames import fresh, stored, text_or_empty
 
 SHINGLE = 5
 SIMILARITY = 75  # percent
 BANDS, BAND_BINS = 51, 5
 BINS = BANDS * BAND_BINS
-# Sketches of linked sets agree in fewer bins than this less than once in ten thousand links.
-LEAST_AGREEING = 0.64
+# Sketches of linked sets agree in three quarters of the bins, give or take 3%. Fewer
+# than half is over nine times that off, far rarer than a link that no band finds.
+LEAST_AGREEING = 0.5
 # Members of a bucket that are compared with as many others in one go.
 BLOCK = 512
 # Texts are hashed together up to this many bytes.
@@ -289,5 +290,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat a ``doc_id`` (or have none) and its text, any one stays.
     """
-    dropped = mark_near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    # Both lists of ids are stored, so Spark knows their sizes and sends short ones
+    # to the documents. Only rows whose id repeats are compared by text.
+    (key,) = fresh(docs, "key")
+    dropped = stored(mark_near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "dropped")
+    repeated = docs.groupBy(F.col("doc_id").alias(key)).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
+    repeated = stored(repeated, "repeated")
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    again = F.col("doc_id").eqNullSafe(F.col(key))
+    return kept.join(repeated, again, "left_anti").unionByName(
+        kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
