@@ -37,9 +37,9 @@ DAY_PLACEHOLDER = 365243
 CREDIT_SUM_PLACEHOLDER = 1_000_000_000.0
 # A column at or above this NULL share (percent) is sparse and gets dropped.
 SPARSE_THRESHOLD = 50.0
-# Relative rank accuracy of the median fills: 1 / FILL_QUANTILE_ACCURACY of the
-# row count, far inside the 1% tolerance the fills allow, with a sketch whose
-# size does not grow with the data.
+# Relative rank accuracy of quantile sketches: 1 / FILL_QUANTILE_ACCURACY of the
+# row count, with a sketch whose size does not grow with the data. Up to that many
+# values it is exact; the median fills of larger columns are ranked exactly.
 FILL_QUANTILE_ACCURACY = 100_000
 
 _TYPES = {

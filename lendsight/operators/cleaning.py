@@ -21,6 +21,7 @@ from lendsight.functions.expressions import (
     null_if_negative,
     null_if_placeholder,
 )
+from lendsight.operators.ranking import middle_values
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -94,6 +95,21 @@ def median_sketches(df: DataFrame, columns, accuracy: int = config.FILL_QUANTILE
     return {c: row[f"m{i}"] for i, c in enumerate(columns)}
 
 
+def fill_medians(df: DataFrame, counts: dict[str, int], accuracy: int = config.FILL_QUANTILE_ACCURACY) -> dict[str, object]:
+    """The exact median of each column in ``counts`` (its number of non-NULL values),
+    for an even number the lower of the two middle values, so it occurs in the column.
+
+    Up to ``accuracy`` values a sketch holds them all and is exact. A larger
+    column's sketch would depend on the order in which tasks merge theirs, so it
+    only brackets the middle, and the values in the bracket are ranked.
+    """
+    medians = median_sketches(df, [c for c, n in counts.items() if n <= accuracy], accuracy)
+    for column, pair in middle_values(df, [c for c, n in counts.items() if n > accuracy]).items():
+        whole = not isinstance(df.schema[column].dataType, (T.FloatType, T.DoubleType, T.DecimalType))
+        medians[column] = int(pair[0]) if whole else pair[0]
+    return medians
+
+
 def most_frequent_values(df: DataFrame, columns) -> dict[str, str]:
     """The most frequent non-NULL value of each string column; ties go to the
     smallest value.
@@ -145,7 +161,7 @@ def fit_fill_plan(
     to_fill = [c for c in candidates if 0.0 < share[c] < threshold]
     dropped = tuple(c for c in candidates if share[c] >= threshold) if drop_sparse else ()
     numeric = [c for c in to_fill if is_numeric(types[c])]
-    medians = median_sketches(df, numeric, accuracy)
+    medians = fill_medians(df, {c: rows - nulls[c] for c in numeric}, accuracy)
     fills: dict[str, object] = {c: medians[c] for c in numeric}
     text = [c for c in to_fill if is_text(types[c])]
     fills.update(most_frequent_values(df, text))

@@ -109,9 +109,9 @@ def stratified_buckets(
     return outside.select(*cols).unionByName(ranked.select(*cols)).withColumn(bucket_col, F.col(bucket_col).cast("int"))
 
 
-def exact_medians(df: DataFrame, columns) -> dict[str, float | None]:
-    """Exact median of each numeric column over its non-NULL values, the mean
-    of the two middle values for an even count.
+def middle_values(df: DataFrame, columns) -> dict[str, tuple[float, float] | None]:
+    """The two middle values of each numeric column over its non-NULL values
+    (the same one twice for an odd count), exact at any size.
 
     Only the values inside each column's bracket are grouped and ranked, one
     small window per column.
@@ -153,5 +153,11 @@ def exact_medians(df: DataFrame, columns) -> dict[str, float | None]:
                        | ((F.col("from") <= hi_rank) & (F.col("upto") >= hi_rank)))
     rows = picked.groupBy("k").agg(F.avg(F.when((F.col("from") <= lo_rank) & (F.col("upto") >= lo_rank), F.col("v"))).alias("a"),
                                    F.avg(F.when((F.col("from") <= hi_rank) & (F.col("upto") >= hi_rank), F.col("v"))).alias("b")).collect()
-    found = {r["k"]: (r["a"] + r["b"]) / 2.0 for r in rows}
+    found = {r["k"]: (r["a"], r["b"]) for r in rows}
     return {c: found.get(c) for c in columns}
+
+
+def exact_medians(df: DataFrame, columns) -> dict[str, float | None]:
+    """Exact median of each numeric column over its non-NULL values, the mean
+    of the two middle values for an even count."""
+    return {c: sum(pair) / 2.0 if pair else None for c, pair in middle_values(df, columns).items()}

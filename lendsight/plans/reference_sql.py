@@ -2,9 +2,7 @@
 DataFrame code, for checking it with DuckDB over the raw tables registered as
 views under their own names.
 
-The statements use exact medians (``quantile_disc``), so they state the jobs'
-results exactly wherever the fill sketch is exact, which holds for tables
-below ``config.FILL_QUANTILE_ACCURACY`` rows. SQL cannot drop columns based on
+The statements use exact medians (``quantile_disc``), as the jobs do. SQL cannot drop columns based on
 the data, so each statement is built for a given set of sparse columns; the
 constants below use the sets found in the sample extracts.
 """

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendsight.operators import cleaning
+from lendsight.operators.ranking import stratified_buckets
 from lendsight.plans import silver as silver_plan
 
 
@@ -18,6 +19,24 @@ def test_median_and_mode_fill(spark):
     assert (out.x, out.s) == (2, "a")
 
 
+def test_fills_of_large_columns_are_exact_and_give_one_split(spark):
+    rows = 250_000
+    # Pseudo-random values, a tenth of them missing; the middle pair is far from whole.
+    value = F.when(F.col("id") % 10 != 3, F.pmod(F.xxhash64("id"), F.lit(10**9)) / 1000)
+    df = spark.range(rows).select("id", value.alias("x"), F.pmod(F.hash("id"), F.lit(10**6)).alias("whole"), (F.col("id") % 9 == 0).cast("int").alias("y"))
+    df = df.withColumn("whole", F.when(F.col("id") % 4 != 1, F.col("whole")))
+    known = df.toPandas()
+    want = {c: known[c].quantile(0.5, interpolation="lower") for c in ("x", "whole")}
+    splits = []
+    for parts in (3, 17):
+        dealt = df.repartition(parts)
+        plan = cleaning.fit_fill_plan(dealt, keys=("id",))
+        assert plan.fill_values == want
+        split = stratified_buckets(cleaning.apply_fill_plan(dealt, plan), "y", [0.2])
+        splits.append(split.agg(F.sum(F.when(F.col("bucket") == 0, F.col("id") * F.col("id")))).first()[0])
+    assert splits[0] == splits[1]
+
+
 def test_mode_ties_go_to_smallest_value(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,)], "s string")
     assert cleaning.most_frequent_values(df, ["s"]) == {"s": "a"}
