@@ -174,9 +174,9 @@ def random_forest(trees: int = 100, max_depth: int = 10, seed: int = 42, label:
     )
 
 
-def score(model: Model, features: DataFrame, key: str = "SK_ID_CURR", label: str = "TARGET") -> DataFrame:
-    """SK_ID_CURR, ACTUAL_TARGET, PREDICTED_TARGET (probability above 0.5) and
-    DEFAULT_PROBABILITY (class-1 probability)."""
+def score(model: Model, features: DataFrame, key: str = "SK_ID_CURR", label: str = "TARGET", keep=()) -> DataFrame:
+    """SK_ID_CURR, ACTUAL_TARGET, PREDICTED_TARGET (probability above 0.5),
+    DEFAULT_PROBABILITY (class-1 probability) and the columns in ``keep``."""
     scored = model.transform(features)
     prob = vector_to_array(F.col("probability"))[1]
     return scored.select(
@@ -184,6 +184,7 @@ def score(model: Model, features: DataFrame, key: str = "SK_ID_CURR", label: str
         F.col(label).cast("int").alias("ACTUAL_TARGET"),
         F.when(prob > 0.5, 1).otherwise(0).alias("PREDICTED_TARGET"),
         prob.alias("DEFAULT_PROBABILITY"),
+        *keep,
     )
 
 
