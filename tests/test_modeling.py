@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from lendsight.operators import modeling
+from lendsight.operators import logistic, modeling
 
 
 def _newton_logistic(X, y, w, C):
@@ -35,6 +35,36 @@ def test_logistic_matches_numpy_solution(spark):
     assert np.allclose(got, want, rtol=1e-3, atol=1e-4)
 
 
+def test_logistic_settings_are_fitted_together_in_few_passes(spark):
+    """Nearly equal columns need thousands of gradient steps; here each pass over the rows is one Spark job."""
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(400, 1))
+    X = np.hstack([base + 1e-3 * rng.normal(size=(400, 4)), rng.normal(size=(400, 2))])
+    y = (X[:, 0] - X[:, 5] + rng.normal(size=400) > 1).astype(float)
+    w = np.where(y == 1, 3.0, 0.5)
+    df = spark.createDataFrame([(Vectors.dense(x), float(t), float(wi)) for x, t, wi in zip(X, y, w)],
+                               ["features", "TARGET", "weight"])
+    settings = [modeling.logistic_regression(c, total, weight=weight)
+                for c in (0.01, 10.0, 1000.0) for total, weight in ((float(w.sum()), "weight"), (400.0, None))]
+    spark.sparkContext.setJobGroup("fits", "fits")
+    models = logistic.fit_together(df, settings)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("fits")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 25
+    for setting, model in zip(settings, models):
+        want = _newton_logistic(X, y, w if setting.weight else np.ones(400), setting.C)
+        assert np.append(model.coefficients.toArray(), model.intercept) == pytest.approx(want, rel=1e-5, abs=1e-6)
+        scored = modeling.score(model, df.withColumn("SK_ID_CURR", F.lit(1))).agg(F.sum("DEFAULT_PROBABILITY")).first()[0]
+        assert scored == pytest.approx((1 / (1 + np.exp(-(X @ want[:-1] + want[-1])))).sum())
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_class_alone_is_certain(spark, label):
+    df = spark.createDataFrame([(1, Vectors.dense(x, 1.0), label, 1.0) for x in (0.0, 2.0)], ["SK_ID_CURR", "features", "TARGET", "weight"])
+    model = modeling.logistic_regression(1.0, 2.0).fit(df)
+    assert [r.DEFAULT_PROBABILITY for r in modeling.score(model, df).collect()] == [label, label]
+
+
 def test_preprocessor_fills_scales_and_zeroes_unseen_categories(spark):
     train = spark.createDataFrame([(1, 0, 1.0, "a"), (2, 1, 3.0, "b"), (3, 0, None, "a"), (4, 1, 5.0, None)],
                                   "SK_ID_CURR long, TARGET int, x double, c string")

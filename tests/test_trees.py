@@ -55,3 +55,11 @@ def test_a_saved_cut_tree_scores_as_before(spark, rows, grown, tmp_path):
     want, got = (sorted(modeling.score(b.model, rows).collect()) for b in (bundle, loaded))
     assert got == want
     assert loaded.model.featureImportances == bundle.model.featureImportances
+
+
+def test_a_saved_logistic_regression_scores_as_before(spark, rows, tmp_path):
+    model = modeling.logistic_regression(1.0, 1500.0).fit(rows)
+    scoring.save_bundle(spark, scoring.ScoringBundle({}, modeling.Preprocessor(), model), str(tmp_path / "bundle"))
+    loaded = scoring.load_bundle(spark, str(tmp_path / "bundle")).model
+    assert loaded == model
+    assert sorted(modeling.score(loaded, rows).collect()) == sorted(modeling.score(model, rows).collect())
