@@ -8,7 +8,8 @@ import pytest
 
 from lendsight.operators import gold, history
 from lendsight.plans import jobs, reports
-from lendsight.plans.lake import lake_for
+from lendsight.plans.lake import CreditRiskLake, lake_for
+from lendsight.sources.tables import read_raw
 
 
 def _plan(df) -> str:
@@ -47,3 +48,17 @@ def test_bucketed_integration_join_needs_no_exchange(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in plan
     assert "Exchange" not in plan
+
+
+def test_contract_types_need_only_the_applications(spark, sf0001):
+    read = []
+
+    def reader(table):
+        read.append(table)
+        return read_raw(spark, sf0001, table)
+
+    lake = CreditRiskLake(spark, sf0001, raw_reader=reader)
+    found = sorted(r.CONTRACT_TYPE for r in lake.dim_contract_type().collect())
+    assert set(read) == {"application"}
+    known = lake.silver("application").where("NAME_CONTRACT_TYPE IS NOT NULL").select("NAME_CONTRACT_TYPE").distinct()
+    assert found == sorted(r[0] for r in known.collect())
