@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from lendsight.operators import logistic, modeling
+from lendsight.plans.modeling import DefaultModelJob
 
 
 def _newton_logistic(X, y, w, C):
@@ -99,3 +101,12 @@ def test_auc_matches_pairwise_count_with_ties(spark):
     want = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
     assert modeling.roc_auc(df) == pytest.approx(want)
     assert modeling.roc_auc(df.where(F.col("ACTUAL_TARGET") == 1)) is None
+
+
+def test_a_forest_is_grown_by_several_tasks(spark):
+    """Some thousand rows for each task; the same rows lie the same way however they arrive."""
+    rows = spark.range(20_000).select(F.col("id").alias("SK_ID_CURR"), (F.col("id") % 2).alias("TARGET"),
+                                      array_to_vector(F.array(F.col("id").cast("double"))).alias("features"))
+    layout = [DefaultModelJob._fixed_layout(rows.repartition(n)).withColumn("task", F.spark_partition_id()) for n in (1, 7)]
+    assert layout[0].select("task").distinct().count() == 5
+    assert layout[0].exceptAll(layout[1]).isEmpty()
