@@ -69,3 +69,10 @@ def test_folds_of_a_tiny_class_are_even(spark):
     out = ranking.stratified_buckets(df, "y", [1 / 3, 2 / 3], seed=42)
     sizes = sorted(r["count"] for r in out.where("y = 1").groupBy("bucket").count().collect())
     assert sizes == [2, 2, 3]
+
+
+def test_medians_beside_a_column_without_values(spark):
+    """Each column is ranked on its own values only."""
+    df = spark.range(1, 12).selectExpr("id AS a", "CAST(NULL AS double) AS b", "IF(id < 5, NULL, -id) AS c", "7 AS d")
+    assert ranking.middle_values(df, ["a", "b", "c", "d"]) == {"a": (6.0, 6.0), "b": None, "c": (-8.0, -8.0), "d": (7.0, 7.0)}
+    assert ranking.middle_values(df, ["b"]) == {"b": None}
