@@ -3,11 +3,14 @@
 import contextlib
 import io
 import re
+import threading
 
 import pytest
 
+from lendsight import config
 from lendsight.operators import gold, history
 from lendsight.plans import jobs, reports
+from lendsight.plans import silver as silver_plan
 from lendsight.plans.lake import CreditRiskLake, lake_for
 from lendsight.sources.tables import read_raw
 
@@ -62,3 +65,16 @@ def test_contract_types_need_only_the_applications(spark, sf0001):
     assert set(read) == {"application"}
     known = lake.silver("application").where("NAME_CONTRACT_TYPE IS NOT NULL").select("NAME_CONTRACT_TYPE").distinct()
     assert found == sorted(r[0] for r in known.collect())
+
+
+def test_raw_tables_are_cleaned_side_by_side(spark, sf0001, monkeypatch):
+    """No table is cleaned before the cleaning of all seven has begun."""
+    all_begun, fit = threading.Barrier(len(config.RAW_TABLES), timeout=120), silver_plan.fit_silver
+
+    def fit_together(*args):
+        all_begun.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(silver_plan, "fit_silver", fit_together)
+    lake = CreditRiskLake(spark, sf0001)
+    assert lake.customer_credit_risk().count() == lake.silver("application").count()
