@@ -110,3 +110,28 @@ def test_a_forest_is_grown_by_several_tasks(spark):
     layout = [DefaultModelJob._fixed_layout(rows.repartition(n)).withColumn("task", F.spark_partition_id()) for n in (1, 7)]
     assert layout[0].select("task").distinct().count() == 5
     assert layout[0].exceptAll(layout[1]).isEmpty()
+
+
+def test_wide_tables_are_described_in_as_few_steps_as_narrow_ones(spark, monkeypatch):
+    """Each ``Column`` object costs milliseconds to build, so their number must not grow with columns or categories."""
+    built = []
+    for name in ("col", "lit", "when", "coalesce", "count", "avg"):
+        monkeypatch.setattr(F, name, lambda *args, _name=name, _make=getattr(F, name): built.append(_name) or _make(*args))
+
+    def steps(width):
+        rows = spark.range(200).selectExpr(
+            "id", "concat('it\\'s ', id % {0}) AS kind".format(width), *[f"IF(id % 7 = 0, NULL, id * {i + 1}D) AS x{i}" for i in range(width)])
+        built.clear()
+        fitted = modeling.fit_preprocessor(rows, modeling.feature_roles(rows, "id"))
+        vectors = fitted.transform(rows, keep=["id"])
+        found = len(built)
+        vector = vectors.where("id = 7").first().features
+        names = fitted.feature_names
+        assert len(names) == 2 * width == len(vector)
+        assert [names[i] for i in range(width, 2 * width) if vector[i]] == [f"cat__kind_it's {7 % width}"]
+        known = np.array([i for i in range(200) if i % 7])
+        filled = np.where(np.arange(200) % 7, np.arange(200), np.median(known))
+        assert vector[0] == pytest.approx((np.median(known) - filled.mean()) / filled.std())
+        return found
+
+    assert steps(5) == steps(40)
