@@ -1,3 +1,6 @@
+import threading
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -135,3 +138,18 @@ def test_wide_tables_are_described_in_as_few_steps_as_narrow_ones(spark, monkeyp
         return found
 
     assert steps(5) == steps(40)
+
+
+def test_compared_models_are_fitted_side_by_side_and_share_their_rows():
+    together, built = threading.Barrier(3), []
+
+    class Job(DefaultModelJob):
+        def evaluation(self, name):
+            def build():
+                self._once("rows", lambda: built.append("rows"))
+                together.wait(timeout=10)  # fails unless all three get here
+                return {"ROC_AUC": 0.9 if name == "Tuned Decision Tree" else 0.8}
+            return self._once(f"eval:{name}", build)
+
+    assert Job(SimpleNamespace(spark=None)).selected() == "Tuned Decision Tree"
+    assert built == ["rows"]
