@@ -153,3 +153,23 @@ def test_compared_models_are_fitted_side_by_side_and_share_their_rows():
 
     assert Job(SimpleNamespace(spark=None)).selected() == "Tuned Decision Tree"
     assert built == ["rows"]
+
+
+def test_all_scores_of_a_row_are_judged_by_one_query(spark):
+    """A grid of models is scored in the same pass; each area is the share of pairs in the right order."""
+    rng = np.random.default_rng(5)
+    X, y = rng.normal(size=(120, 2)).round(1), rng.integers(0, 2, 120)
+    df = spark.createDataFrame([(i, Vectors.dense(x), int(t)) for i, (x, t) in enumerate(zip(X, y))], ["SK_ID_CURR", "features", "TARGET"])
+    models = [logistic.LogisticModel(Vectors.dense(w), b) for w, b in (([1.0, 0.0], 0.1), ([0.5, -2.0], -3.0), ([0.0, 0.0], float("inf")))]
+    scores = logistic.default_probabilities(models)
+    spark.sparkContext.setJobGroup("areas", "areas")
+    areas = modeling.roc_aucs(df, "TARGET", scores)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("areas")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 6
+    for i, model in enumerate(models):
+        p = np.array([r.DEFAULT_PROBABILITY for r in modeling.score(model, df).orderBy("SK_ID_CURR").collect()])
+        pairs = p[y == 1][:, None] - p[y == 0][None, :]
+        assert areas[i] == pytest.approx(((pairs > 0) + 0.5 * (pairs == 0)).mean())
+    assert modeling.roc_aucs(df.where("TARGET = 1"), "TARGET", scores)[0] is None
+    assert modeling.roc_aucs(df.where("false"), "TARGET", scores)[0] is None
