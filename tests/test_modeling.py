@@ -173,3 +173,9 @@ def test_all_scores_of_a_row_are_judged_by_one_query(spark):
         assert areas[i] == pytest.approx(((pairs > 0) + 0.5 * (pairs == 0)).mean())
     assert modeling.roc_aucs(df.where("TARGET = 1"), "TARGET", scores)[0] is None
     assert modeling.roc_aucs(df.where("false"), "TARGET", scores)[0] is None
+
+
+def test_a_tree_is_grown_by_few_tasks(spark):
+    """Every task counts rows for each node and threshold, so many small ones cost more than they save."""
+    assert DefaultModelJob._in_few_tasks(spark.range(0, 1_000, numPartitions=16)).rdd.getNumPartitions() == 2
+    assert DefaultModelJob._in_few_tasks(spark.range(0, 250_001, numPartitions=16)).rdd.getNumPartitions() == 3
